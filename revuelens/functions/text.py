@@ -133,9 +133,9 @@ def readability_columns(text="text") -> dict[str, Column]:
 
 
 def letter_tokens(text) -> Column:
-    """Lower-cased maximal runs of letters, in order; empty for null text."""
-    found = F.regexp_extract_all(ts(text), F.lit(LETTERS), 0)
-    return F.coalesce(F.transform(found, lambda w: F.lower(w)), F.array().cast("array<string>"))
+    """Maximal runs of letters of the lower-cased text, in order; empty for null text."""
+    found = F.regexp_extract_all(F.lower(ts(text)), F.lit(LETTERS), 0)
+    return F.coalesce(found, F.array().cast("array<string>"))
 
 
 def normalized_tokens(text, min_len: int = 2, max_len: int = 15) -> Column:

@@ -4,6 +4,10 @@ Tokens of a review never leave its row: lexicon lookups go through literal maps
 :mod:`revuelens.operators.lexicon`), and counts come from higher-order array functions. The
 review table is therefore never exploded to one row per token and shuffled back, and the
 features keep the partitioning of the review table.
+
+The functions take token arrays as columns: callers tokenise once into a column (one
+projection) and compute the features in the next, so no array function re-tokenises the
+text for each element it visits.
 """
 
 from __future__ import annotations
@@ -37,49 +41,54 @@ def _equals(value: str):
 # ---------------------------------------------------------------- sentiment
 
 
-def sentiment_columns(text: Column, sentiment_lexicon: DataFrame) -> dict[str, Column]:
-    """polarity, subjectivity and n_matched from a sentiment lexicon.
+def sentiment_by_join(df: DataFrame, key: str, tokens: str, sentiment_lexicon: DataFrame) -> DataFrame:
+    """polarity, subjectivity and n_matched per row of ``df`` (one row per ``key``), by joining tokens.
 
     A sentiment token is a lexicon word that is not a negation and has polarity or
-    subjectivity. A preceding intensifier (intensity other than 1) scales it; a negation
-    just before it, or just before that intensifier, flips and halves its polarity.
+    subjectivity. A preceding intensifier (intensity other than 1) scales it; a negation just
+    before it, or just before that intensifier, flips and halves its polarity; polarity is then
+    clipped to [-1, 1] and subjectivity to [0, 1]. Each token is exploded together with its
+    two predecessors and looked up with broadcast hash joins against the lexicon, a table of
+    bounded size; the explode keeps the partitioning of ``df``, so when ``df`` is partitioned by
+    ``key`` (as de-duplicated reviews are) the per-row aggregation needs no further shuffle.
     """
-    lex = lookup_map(sentiment_lexicon, "word", ["polarity", "subjectivity", "intensity", "is_negation"])
-    tokens = T.letter_tokens(text)
-
-    def score(t, i):
-        e = F.try_element_at(lex, t)
-        prev = F.when(i >= 1, F.try_element_at(lex, F.element_at(tokens, i)))
-        prev2 = F.when(i >= 2, F.try_element_at(lex, F.element_at(tokens, i - 1)))
-        boosted = prev.isNotNull() & (prev["intensity"] != 1.0)
-        mult = F.when(boosted, prev["intensity"]).otherwise(F.lit(1.0))
-        negated = (prev.isNotNull() & prev["is_negation"]) | \
-            (boosted & prev2.isNotNull() & prev2["is_negation"])
-        p = e["polarity"] * mult
-        p = F.when(negated, p * -0.5).otherwise(p)
-        s = e["subjectivity"] * mult
-        is_sent = e.isNotNull() & ~e["is_negation"] & ((e["polarity"] != 0) | (e["subjectivity"] != 0))
-        return F.struct(is_sent.alias("ok"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), p)).alias("p"),
-                        F.greatest(F.lit(0.0), F.least(F.lit(1.0), s)).alias("s"))
-
-    hits = F.filter(F.transform(tokens, score), lambda r: r["ok"])
-    n = F.size(hits)
-    sum_p = F.aggregate(hits, F.lit(0.0), lambda a, r: a + r["p"])
-    sum_s = F.aggregate(hits, F.lit(0.0), lambda a, r: a + r["s"])
-    return {
-        "polarity": F.when(n > 0, sum_p / n).otherwise(F.lit(0.0)),
-        "subjectivity": F.when(n > 0, sum_s / n).otherwise(F.lit(0.0)),
-        "n_matched": n.cast("int"),
-    }
+    lex = sentiment_lexicon.select("word", "polarity", "subjectivity", "intensity", "is_negation")
+
+    def side(prefix):
+        return F.broadcast(lex.select(*[F.col(c).alias(f"{prefix}{c}") for c in lex.columns]))
+
+    with_prev = F.transform(F.col(tokens), lambda t, i: F.struct(
+        t.alias("t"), F.when(i >= 1, F.element_at(F.col(tokens), i)).alias("p1"),
+        F.when(i >= 2, F.element_at(F.col(tokens), i - 1)).alias("p2")))
+    exploded = df.select(key, F.explode_outer(with_prev).alias("x")).select(key, "x.t", "x.p1", "x.p2")
+    j = (exploded.join(side("e_"), F.col("t") == F.col("e_word"), "left")
+         .join(side("a_"), F.col("p1") == F.col("a_word"), "left")
+         .join(side("b_"), F.col("p2") == F.col("b_word"), "left"))
+    boosted = F.col("a_word").isNotNull() & (F.col("a_intensity") != 1.0)
+    mult = F.when(boosted, F.col("a_intensity")).otherwise(F.lit(1.0))
+    negated = (F.col("a_word").isNotNull() & F.col("a_is_negation")) | \
+        (boosted & F.col("b_word").isNotNull() & F.col("b_is_negation"))
+    p = F.col("e_polarity") * mult
+    p = F.when(negated, p * -0.5).otherwise(p)
+    s = F.col("e_subjectivity") * mult
+    ok = F.col("e_word").isNotNull() & ~F.col("e_is_negation") & \
+        ((F.col("e_polarity") != 0) | (F.col("e_subjectivity") != 0))
+    scored = j.select(key, ok.alias("ok"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), p)).alias("p"),
+                      F.greatest(F.lit(0.0), F.least(F.lit(1.0), s)).alias("s"))
+    agg = scored.groupBy(key).agg(F.count_if("ok").alias("n"), F.sum(F.when(F.col("ok"), F.col("p"))).alias("sp"),
+                                  F.sum(F.when(F.col("ok"), F.col("s"))).alias("ss"))
+    return agg.select(key, F.when(F.col("n") > 0, F.col("sp") / F.col("n")).otherwise(F.lit(0.0)).alias("polarity"),
+                      F.when(F.col("n") > 0, F.col("ss") / F.col("n")).otherwise(F.lit(0.0)).alias("subjectivity"),
+                      F.col("n").cast("int").alias("n_matched"))
 
 
 # ---------------------------------------------------------------- stop words and tags
 
 
-def stopword_columns(text: Column, word_lexicon: DataFrame) -> dict[str, Column]:
-    """token_cnt (punctuation counted), stopword_cnt and stopword_pct (5 decimals)."""
+def stopword_columns(tokens: Column, word_lexicon: DataFrame) -> dict[str, Column]:
+    """token_cnt (punctuation counted), stopword_cnt and stopword_pct (5 decimals), from a column of
+    :func:`revuelens.functions.text.linguistic_tokens`."""
     stops = lookup_map(word_lexicon.where(F.col("is_stop")), "word", "is_stop")
-    tokens = T.linguistic_tokens(text)
     n = F.size(tokens)
     stop_n = F.size(F.filter(tokens, lambda t: F.coalesce(F.try_element_at(stops, F.lower(t)), F.lit(False))))
     return {"token_cnt": n.cast("int"), "stopword_cnt": stop_n.cast("int"), "stopword_pct": T.share(stop_n, n)}
@@ -93,15 +102,14 @@ def fallback_tag(t: Column) -> Column:
             .otherwise(F.lit("X")))
 
 
-def tag_array(tokens: Column, pos_map: Column) -> Column:
+def tag_array(tokens: Column, word_lexicon: DataFrame) -> Column:
+    """Tag of each token: its lexicon tag, else :func:`fallback_tag`."""
+    pos_map = lookup_map(word_lexicon, "word", "pos")
     return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(pos_map, F.lower(t)), fallback_tag(t)))
 
 
-def pos_columns(text: Column, word_lexicon: DataFrame) -> dict[str, Column]:
-    """Count and share of tokens for each of the 17 tags."""
-    pos_map = lookup_map(word_lexicon, "word", "pos")
-    tokens = T.linguistic_tokens(text)
-    tags = tag_array(tokens, pos_map)
+def pos_columns(tokens: Column, tags: Column) -> dict[str, Column]:
+    """Count and share of tokens for each of the 17 tags, from token and tag array columns."""
     n = F.size(tokens)
     out: dict[str, Column] = {}
     for tag in TAGS:
@@ -114,11 +122,11 @@ def pos_columns(text: Column, word_lexicon: DataFrame) -> dict[str, Column]:
 # ---------------------------------------------------------------- lemmas and normalised tokens
 
 
-def content_lemmas(text: Column, word_lexicon: DataFrame) -> Column:
+def content_lemmas(letters: Column, word_lexicon: DataFrame) -> Column:
     """Lemmas of content words (nouns, verbs, adjectives, adverbs) that are not stop words, in order."""
     content = word_lexicon.where(~F.col("is_stop") & F.col("pos").isin(CONTENT_TAGS))
     lemma_map = lookup_map(content, "word", "lemma")
-    looked = F.transform(T.letter_tokens(text), lambda t: F.try_element_at(lemma_map, t))
+    looked = F.transform(letters, lambda t: F.try_element_at(lemma_map, t))
     return F.filter(looked, lambda x: x.isNotNull())
 
 
@@ -136,12 +144,15 @@ ENTITY_PATTERNS = {
 }
 
 
-def entity_counts(text: Column, word_lexicon: DataFrame) -> dict[str, Column]:
-    """Entity span counts per type: patterns for numbers, money, shares, dates and times, and a
-    gazetteer of lexicon words with an entity type (places, organisations, people, groups, dates)."""
+def gazetteer_labels(letters: Column, word_lexicon: DataFrame) -> Column:
+    """Entity types of the lexicon words among ``letters``, in order."""
     ent_map = lookup_map(word_lexicon.where(F.col("entity").isNotNull()), "word", "entity")
-    labels = F.filter(F.transform(T.letter_tokens(text), lambda t: F.try_element_at(ent_map, t)),
-                      lambda x: x.isNotNull())
+    return F.filter(F.transform(letters, lambda t: F.try_element_at(ent_map, t)), lambda x: x.isNotNull())
+
+
+def entity_counts(text: Column, labels: Column) -> dict[str, Column]:
+    """Entity span counts per type: patterns on the raw text for numbers, money, shares, dates and
+    times, plus gazetteer ``labels`` (places, organisations, people, groups, dates)."""
     out = {}
     for et in ENTITY_TYPES:
         c = F.size(F.filter(labels, _equals(et)))
@@ -151,10 +162,10 @@ def entity_counts(text: Column, word_lexicon: DataFrame) -> dict[str, Column]:
     return out
 
 
-def entity_columns(text: Column, word_lexicon: DataFrame) -> dict[str, Column]:
+def entity_columns(text: Column, labels: Column, tokens: Column) -> dict[str, Column]:
     """ent_cnt and ent_<type>_cnt, each with a _pct twin divided by the token count."""
-    counts = entity_counts(text, word_lexicon)
-    n = F.size(T.linguistic_tokens(text))
+    counts = entity_counts(text, labels)
+    n = F.size(tokens)
     total = None
     for c in counts.values():
         total = c if total is None else total + c
@@ -183,10 +194,9 @@ def suffix_tag(t: Column) -> Column:
             .otherwise(F.lit("X")))
 
 
-def annotated_tokens(text: Column, word_lexicon: DataFrame) -> Column:
+def annotated_tokens(tokens: Column, word_lexicon: DataFrame) -> Column:
     """Array of token structs (position, token, lemma, pos, is_stop, entity) for one review."""
     info = lookup_map(word_lexicon, "word", ["pos", "lemma", "entity", "is_stop"])
-    tokens = T.linguistic_tokens(text)
 
     def annotate(t, i):
         e = F.try_element_at(info, F.lower(t))
@@ -223,11 +233,9 @@ def heuristic_dependencies(tags: Column, tokens: Column) -> Column:
     return F.transform(tags, label)
 
 
-def dependency_columns(text: Column, word_lexicon: DataFrame) -> dict[str, Column]:
-    """Count and share of tokens for each of the 45 relations, labels from :func:`heuristic_dependencies`."""
-    pos_map = lookup_map(word_lexicon, "word", "pos")
-    tokens = T.linguistic_tokens(text)
-    deps = heuristic_dependencies(tag_array(tokens, pos_map), tokens)
+def dependency_columns(tokens: Column, deps: Column) -> dict[str, Column]:
+    """Count and share of tokens for each of the 45 relations, from token and relation array columns
+    (see :func:`heuristic_dependencies`)."""
     n = F.size(tokens)
     out = {}
     for rel in RELATIONS:

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) that states what several jobs return, for testing them.
 
-Each ``<name>.sql`` file beside this module is the body of one query. It may use the shared
+Each ``<name>.sql`` file beside this module is the body of one query; ``@WS@`` and ``@VOWELS@``
+stand for the white-space and accented-vowel classes of :mod:`revuelens.functions.text`. It may use the shared
 views of ``review_base.sql`` (kept reviews, their targets and splits), which are prepended as
 common table expressions; the raw tables are expected as views under their own names.
 """
@@ -9,7 +10,11 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from revuelens.functions.text import ACCENTED_VOWELS, WHITESPACE
+
 _HERE = Path(__file__).parent
+# Character classes shared with the Spark expressions, so both engines tokenise alike.
+_PLACEHOLDERS = {"@WS@": WHITESPACE, "@VOWELS@": ACCENTED_VOWELS}
 
 
 def available() -> list[str]:
@@ -21,6 +26,8 @@ def reference_sql(name: str) -> str:
     """The full DuckDB statement for query ``name``."""
     base = (_HERE / "review_base.sql").read_text()
     body = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
+    for key, value in _PLACEHOLDERS.items():
+        body = body.replace(key, value)
     if body.upper().startswith("WITH "):
         body = body[5:]
         return f"WITH {base},\n{body}"
