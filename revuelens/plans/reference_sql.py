@@ -22,12 +22,36 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "review_base")
 
 
-def reference_sql(name: str) -> str:
-    """The full DuckDB statement for query ``name``."""
-    base = (_HERE / "review_base.sql").read_text()
+def _read(name: str) -> tuple[list[str], str]:
+    """(names the query uses, its body without the ``-- uses:`` line)."""
     body = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
     for key, value in _PLACEHOLDERS.items():
         body = body.replace(key, value)
+    lines = body.splitlines()
+    if lines and lines[0].startswith("-- uses:"):
+        used = [u.strip() for u in lines[0][len("-- uses:"):].split(",") if u.strip()]
+        return used, "\n".join(lines[1:]).strip()
+    return [], body
+
+
+def _dependencies(name: str, seen: list[str]) -> None:
+    for used in _read(name)[0]:
+        if used not in seen:
+            _dependencies(used, seen)
+            seen.append(used)
+
+
+def reference_sql(name: str) -> str:
+    """The full DuckDB statement for query ``name``.
+
+    A first line ``-- uses: a, b`` makes the queries ``a`` and ``b`` (and whatever they use)
+    available as views of those names, each defined by its own file.
+    """
+    base = (_HERE / "review_base.sql").read_text()
+    order: list[str] = []
+    _dependencies(name, order)
+    base = base + "".join(f",\n{u} AS (\n{_read(u)[1]}\n)" for u in order)
+    body = _read(name)[1]
     if body.upper().startswith("WITH "):
         body = body[5:]
         return f"WITH {base},\n{body}"
