@@ -29,6 +29,7 @@ from revuelens.operators.splits import global_position
 from revuelens.plans import text_models as TM
 from revuelens.plans.evaluation import leaderboard_long
 from revuelens.plans.preparation import labelled_reviews
+from revuelens.plans.text_reports import basic_text_features, linguistic_features
 from revuelens.sources import sinks
 from revuelens.sources.tables import read_table
 
@@ -428,3 +429,14 @@ def feature_selection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     for t in (an, pe, sp, mc, mr):
         out = out.join(t, "feature", "full")
     return out
+
+
+def text_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole text job: every review's basic counts, readability, sentiment, linguistic profile,
+    text-model scores and topic shares joined into one model-ready row, with its split and targets."""
+    lab = labelled_reviews(spark, tables_dir).select(
+        "review_id", "business_id", "split", F.col("stars").alias("review_stars"), "text", "votes", "has_votes",
+        "vote_level", "votes_td", "vote_level_td", "votes_tdbd")
+    basic = basic_text_features(lab, read_table(spark, tables_dir, "sentiment_lexicon"))
+    full = linguistic_features(basic, read_table(spark, tables_dir, "word_lexicon"))
+    return full.drop("text").join(submodel_scores(spark, tables_dir), "review_id", "left")

@@ -133,11 +133,13 @@ def validate_etl_output(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def etl_review_splits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole preparation job into a fresh folder under the checkpoint root and return the
-    written text view with its split (the per-split summary is logged by the job's return)."""
+    """Run the whole preparation job into a fresh folder under the checkpoint root (materialised
+    stages, text and metadata views written per split) and return the written text view."""
     out_dir = sinks.scratch_path(spark, "preparation")
     run_preparation(spark, tables_dir, out_dir)
-    return spark.read.parquet(f"{out_dir}/text")
+    return spark.read.parquet(f"{out_dir}/text").select(
+        "review_id", "split", "review_stars", "review_text", "votes", "has_votes", "vote_level", "votes_td",
+        "vote_level_td", "votes_tdbd")
 
 # ---------------------------------------------------------------- history features
 
