@@ -190,18 +190,23 @@ def base_model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- final models
 
 
-def submodel_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The eight text-model scores of every review: naive Bayes, SVM, n-gram classifier, five topics."""
-    nb = TM.naive_bayes_score(spark, tables_dir)
-    svm = TM.svm_calibrated_score(spark, tables_dir).select("review_id", "svm_prob")
-    ft = TM.ngram_classifier_score(spark, tables_dir).select("review_id", "ft_prob")
-    lda = TM.lda_topic_features(spark, tables_dir)
+def submodel_scores(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """The eight text-model scores of every review: naive Bayes, SVM, n-gram classifier, five topics.
+
+    The four models read one labelled review table; it is cached because each model makes
+    several passes over it while fitting.
+    """
+    labelled = labelled if labelled is not None else labelled_reviews(spark, tables_dir).cache()
+    nb = TM.naive_bayes_score(spark, tables_dir, labelled)
+    svm = TM.svm_calibrated_score(spark, tables_dir, labelled).select("review_id", "svm_prob")
+    ft = TM.ngram_classifier_score(spark, tables_dir, labelled=labelled).select("review_id", "ft_prob")
+    lda = TM.lda_topic_features(spark, tables_dir, labelled=labelled)
     return nb.join(svm, "review_id", "left").join(ft, "review_id", "left").join(lda, "review_id", "left")
 
 
 def model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review features with the eight text-model scores: the model-ready table."""
-    return review_features(spark, tables_dir).join(submodel_scores(spark, tables_dir), "review_id", "left")
+    return review_features(spark, tables_dir).join(submodel_scores(spark, tables_dir), "review_id", "left").cache()
 
 
 def fit_final_classifier(train: DataFrame, cols: list[str] = SUBMODELS, folds: int = 5, seed: int = 42,
@@ -238,9 +243,9 @@ def final_classifier_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _prob(model, df, SUBMODELS, "clf_pred_proba")
 
 
-def save_final_models(spark: SparkSession, tables_dir: str, model_dir: str) -> None:
-    """Fit and save the final classifier and regressor, each with its scaler."""
-    df = model_table(spark, tables_dir).cache()
+def save_final_models(df: DataFrame, model_dir: str) -> None:
+    """Fit the final classifier and regressor on the train rows of the model-ready table ``df`` and
+    save them, each with its scaler."""
     fit_final_classifier(_training(df, SUBMODELS, F.col("has_votes"))).write().overwrite().save(f"{model_dir}/classifier")
     fit_final_regressor(_training(df, SUBMODELS, F.col("votes_td"))).write().overwrite().save(f"{model_dir}/regressor")
 
@@ -266,8 +271,9 @@ def batch_score_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the final models under the session's checkpoint folder, reload them and score
     every review."""
     model_dir = sinks.scratch_path(spark, "final-models")
-    save_final_models(spark, tables_dir, model_dir)
-    return batch_score(model_table(spark, tables_dir), model_dir).select(
+    table = model_table(spark, tables_dir)
+    save_final_models(table, model_dir)
+    return batch_score(table, model_dir).select(
         "review_id", "clf_pred_proba", "reg_pred", "split")
 
 

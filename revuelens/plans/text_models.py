@@ -27,10 +27,12 @@ def _with_terms(df: DataFrame, word_lexicon: DataFrame) -> DataFrame:
     return V.with_document_terms(df, "text", word_lexicon)
 
 
-def _documents(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _documents(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None
+               ) -> tuple[DataFrame, DataFrame]:
     """(all kept reviews with split, label and terms, word lexicon)."""
     lex = read_table(spark, tables_dir, "word_lexicon")
-    df = labelled_reviews(spark, tables_dir).select("review_id", "business_id", "split", "has_votes", "votes_td",
+    labelled = labelled if labelled is not None else labelled_reviews(spark, tables_dir)
+    df = labelled.select("review_id", "business_id", "split", "has_votes", "votes_td",
                                                      "text")
     return _with_terms(df, lex), lex
 
@@ -53,9 +55,10 @@ def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.tfidf_long(docs, "review_id", "terms", voc)
 
 
-def _lemma_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _lemma_docs(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     lex = read_table(spark, tables_dir, "word_lexicon")
-    df = labelled_reviews(spark, tables_dir).select("review_id", "split", "has_votes", "text")
+    labelled = labelled if labelled is not None else labelled_reviews(spark, tables_dir)
+    df = labelled.select("review_id", "split", "has_votes", "text")
     return df.withColumn("lemmas", TF.content_lemmas(letter_tokens("text"), lex))
 
 
@@ -71,9 +74,10 @@ def bag_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.counts_long(docs, "review_id", "lemmas", dictionary)
 
 
-def labeled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labeled_lines(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     """One line per labelled review: '__label__True' or '__label__False', a space, the normalised tokens."""
-    df = labelled_reviews(spark, tables_dir).where(F.col("has_votes").isNotNull())
+    labelled = labelled if labelled is not None else labelled_reviews(spark, tables_dir)
+    df = labelled.where(F.col("has_votes").isNotNull())
     label = F.when(F.col("has_votes"), F.lit("__label__True")).otherwise(F.lit("__label__False"))
     line = F.concat(label, F.lit(" "), F.array_join(normalized_tokens("text"), " "))
     return df.select("review_id", "split", line.alias("line"))
@@ -120,9 +124,9 @@ def naive_bayes_scores(docs: DataFrame, weights: DataFrame, vocabulary_size: int
     return out.select("review_id", F.round(1 / (1 + F.exp(-F.col("_d"))), 4).alias("nb_prob"))
 
 
-def naive_bayes_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+def naive_bayes_score(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     """Naive Bayes positive-class probability of every kept review, from train TF-IDF weights."""
-    docs, _ = _documents(spark, tables_dir)
+    docs, _ = _documents(spark, tables_dir, labelled)
     voc = V.fit_vocabulary(docs.where(F.col("split") == "train"), "review_id", "terms")
     weights = V.tfidf_long(docs, "review_id", "terms", voc)
     return naive_bayes_scores(docs, weights, voc)
@@ -174,18 +178,19 @@ def calibrated_svm_scores(featurized: DataFrame, label: str = "label", folds: in
     return scored.withColumn("svm_prob", F.round(mean, 4)).drop(*[f"_p{k}" for k in range(folds)])
 
 
-def svm_calibrated_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+def svm_calibrated_score(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     """Calibrated linear SVM on TF-IDF vectors: mean probability of three calibrated folds per review."""
-    docs, _ = _documents(spark, tables_dir)
+    docs, _ = _documents(spark, tables_dir, labelled)
     voc = V.fit_vocabulary(docs.where(F.col("split") == "train"), "review_id", "terms")
     feats = tfidf_features(docs, voc).withColumn("label", F.col("has_votes").cast("double"))
     return calibrated_svm_scores(feats).select("review_id", "split", "svm_prob")
 
 
-def ngram_classifier_score(spark: SparkSession, tables_dir: str, features: int = 1 << 18) -> DataFrame:
+def ngram_classifier_score(spark: SparkSession, tables_dir: str, features: int = 1 << 18,
+                           labelled: DataFrame | None = None) -> DataFrame:
     """Linear classifier on hashed word unigrams and bigrams of the labelled lines (length-scaled,
     in the spirit of a bag-of-n-grams text classifier); positive-class probability per review."""
-    lines = labeled_lines(spark, tables_dir)
+    lines = labeled_lines(spark, tables_dir, labelled)
     toks = lines.withColumn("_tok", F.slice(F.split("line", " "), 2, 1 << 30)) \
         .withColumn("_tok", F.filter("_tok", lambda t: t != ""))
     pairs = NGram(n=2, inputCol="_tok", outputCol="_pairs").transform(toks)
@@ -199,9 +204,10 @@ def ngram_classifier_score(spark: SparkSession, tables_dir: str, features: int =
     return out.select("review_id", "split", F.round(vector_to_array("probability")[1], 4).alias("ft_prob"))
 
 
-def lda_model(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 42, max_iter: int = 5):
+def lda_model(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 42, max_iter: int = 5,
+              labelled: DataFrame | None = None):
     """(fitted LDA model, dictionary, all documents as count vectors)."""
-    docs = _lemma_docs(spark, tables_dir)
+    docs = _lemma_docs(spark, tables_dir, labelled)
     dictionary = V.fit_dictionary(docs.where(F.col("split") == "train"), "review_id", "lemmas")
     terms = [r["term"] for r in dictionary.select("term", "idx").orderBy("idx").collect()]
     cv = CountVectorizerModel.from_vocabulary(terms, inputCol="lemmas", outputCol="features")
@@ -211,9 +217,10 @@ def lda_model(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 42,
     return model, dictionary, vecs
 
 
-def lda_topic_features(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def lda_topic_features(spark: SparkSession, tables_dir: str, k: int = 5, labelled: DataFrame | None = None
+                       ) -> DataFrame:
     """Topic shares lda_t1..lda_t5 of every kept review (a review with no dictionary lemma gets 1/k each)."""
-    model, _, vecs = lda_model(spark, tables_dir, k)
+    model, _, vecs = lda_model(spark, tables_dir, k, labelled=labelled)
     dist = vector_to_array(F.col("topicDistribution"))
     empty = F.aggregate(dist, F.lit(0.0), lambda a, x: a + x) <= 0
     out = model.transform(vecs).select("review_id", *[
