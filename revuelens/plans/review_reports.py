@@ -40,6 +40,15 @@ def business_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.business_attributes(read_table(spark, tables_dir, "businesses"))
 
 
+def write_business_attributes(spark: SparkSession, tables_dir: str, out_path: str) -> int:
+    """Write the typed business table (attributes and categories) as Parquet; returns its row count."""
+    typed = read_table(spark, tables_dir, "businesses").join(
+        dims.business_attributes(read_table(spark, tables_dir, "businesses")).withColumnRenamed(
+            "categories", "category_list"), "business_id")
+    typed.drop("attributes", "categories").write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path).count()
+
+
 def member_counters_asof_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per review of a known member: the member's counters rewound to the review date."""
     members = read_table(spark, tables_dir, "members")

@@ -94,3 +94,25 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` as Parquet, checked against its declared schema."""
     return conform(spark.read.parquet(table_path(tables_dir, name)), name, columns)
+
+
+def read_json_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read raw JSON entity files (one object per line) of table ``name`` with its declared schema.
+
+    Nested values such as business attributes stay raw strings here; typed columns come from
+    :func:`revuelens.operators.dimensions.business_attributes`.
+    """
+    schema = SCHEMAS[name]
+    raw = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return conform(raw, name)
+
+
+def ingest_json(spark: SparkSession, json_dir: str, out_dir: str, names: list[str] | None = None) -> dict[str, int]:
+    """Convert raw JSON entity files (``<json_dir>/<name>.json``) into typed Parquet tables under
+    ``out_dir``; returns the row count written per table."""
+    counts = {}
+    for name in names or ["reviews", "members", "businesses", "checkins"]:
+        df = read_json_table(spark, os.path.join(json_dir, f"{name}.json"), name)
+        df.write.mode("overwrite").parquet(table_path(out_dir, name))
+        counts[name] = spark.read.parquet(table_path(out_dir, name)).count()
+    return counts
