@@ -119,6 +119,31 @@ def pos_columns(tokens: Column, tags: Column) -> dict[str, Column]:
     return out
 
 
+def tag_counts_by_join(df: DataFrame, key: str, tokens: str, word_lexicon: DataFrame) -> DataFrame:
+    """Per row of ``df`` (one per ``key``): token_cnt, stopword_cnt and stopword_pct, and the count
+    and share of each of the 17 tags.
+
+    Tokens are exploded and looked up with a broadcast hash join on the lexicon (a table of
+    bounded size), so each lookup is a hash probe rather than a scan of the lexicon; the explode
+    keeps ``df``'s partitioning, so grouping by ``key`` adds no shuffle when ``df`` is
+    partitioned by it.
+    """
+    lex = F.broadcast(word_lexicon.select(F.col("word").alias("_w"), F.col("pos").alias("_pos"),
+                                          F.col("is_stop").alias("_stop")))
+    toks = df.select(key, F.explode_outer(tokens).alias("_t"))
+    j = toks.join(lex, F.lower(F.col("_t")) == F.col("_w"), "left")
+    tag = F.when(F.col("_t").isNull(), F.lit(None)).otherwise(F.coalesce(F.col("_pos"), fallback_tag(F.col("_t"))))
+    j = j.select(key, "_t", tag.alias("_tag"), F.coalesce(F.col("_stop"), F.lit(False)).alias("_stop"))
+    agg = j.groupBy(key).agg(F.count("_t").alias("_n"), F.count_if(F.col("_t").isNotNull() & F.col("_stop"))
+                             .alias("_s"), *[F.count_if(F.col("_tag") == t).alias(f"_c_{t}") for t in TAGS])
+    cols = [F.col("_n").cast("int").alias("token_cnt"), F.col("_s").cast("int").alias("stopword_cnt"),
+            T.share(F.col("_s"), F.col("_n")).alias("stopword_pct")]
+    for t in TAGS:
+        cols += [F.col(f"_c_{t}").cast("int").alias(f"pos_{t.lower()}_cnt"),
+                 T.share(F.col(f"_c_{t}"), F.col("_n")).alias(f"pos_{t.lower()}_pct")]
+    return agg.select(key, *cols)
+
+
 # ---------------------------------------------------------------- lemmas and normalised tokens
 
 
