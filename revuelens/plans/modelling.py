@@ -197,16 +197,24 @@ def submodel_scores(spark: SparkSession, tables_dir: str, labelled: DataFrame |
     several passes over it while fitting.
     """
     labelled = labelled if labelled is not None else labelled_reviews(spark, tables_dir).cache()
-    nb = TM.naive_bayes_score(spark, tables_dir, labelled)
-    svm = TM.svm_calibrated_score(spark, tables_dir, labelled).select("review_id", "svm_prob")
-    ft = TM.ngram_classifier_score(spark, tables_dir, labelled=labelled).select("review_id", "ft_prob")
-    lda = TM.lda_topic_features(spark, tables_dir, labelled=labelled)
+    # Each model's scores are written under the checkpoint folder and read back, which cuts the
+    # lineage: the joined table, and every fit on it, then plans a scan instead of four models.
+    def cut(df: DataFrame, name: str) -> DataFrame:
+        return sinks.materialize(df, sinks.scratch_path(spark, name))
+
+    nb = cut(TM.naive_bayes_score(spark, tables_dir, labelled), "nb-scores")
+    svm = cut(TM.svm_calibrated_score(spark, tables_dir, labelled).select("review_id", "svm_prob"), "svm-scores")
+    ft = cut(TM.ngram_classifier_score(spark, tables_dir, labelled=labelled).select("review_id", "ft_prob"),
+             "ngram-scores")
+    lda = cut(TM.lda_topic_features(spark, tables_dir, labelled=labelled), "topic-scores")
     return nb.join(svm, "review_id", "left").join(ft, "review_id", "left").join(lda, "review_id", "left")
 
 
 def model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Review features with the eight text-model scores: the model-ready table."""
-    return review_features(spark, tables_dir).join(submodel_scores(spark, tables_dir), "review_id", "left").cache()
+    """Review features with the eight text-model scores: the model-ready table, written under the
+    checkpoint folder so that the many fits on it start from a plain scan."""
+    table = review_features(spark, tables_dir).join(submodel_scores(spark, tables_dir), "review_id", "left")
+    return sinks.materialize(table, sinks.scratch_path(spark, "model-table"))
 
 
 def fit_final_classifier(train: DataFrame, cols: list[str] = SUBMODELS, folds: int = 5, seed: int = 42,
@@ -238,7 +246,7 @@ def fit_final_regressor(train: DataFrame, cols: list[str] = SUBMODELS) -> Pipeli
 
 def final_classifier_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of has_votes per review from the cross-validated final classifier on model scores."""
-    df = model_table(spark, tables_dir).cache()
+    df = model_table(spark, tables_dir)
     model = fit_final_classifier(_training(df, SUBMODELS, F.col("has_votes")))
     return _prob(model, df, SUBMODELS, "clf_pred_proba")
 
@@ -280,7 +288,7 @@ def batch_score_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_and_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit both final models, score train and test, rank reviews within each business by actual
     votes per year and by both predictions, and report the rank errors."""
-    df = model_table(spark, tables_dir).cache()
+    df = model_table(spark, tables_dir)
     clf = fit_final_classifier(_training(df, SUBMODELS, F.col("has_votes")))
     reg = fit_final_regressor(_training(df, SUBMODELS, F.col("votes_td")))
     both = df.where(F.col("split").isin("train", "test") & _complete(df, SUBMODELS))
