@@ -35,9 +35,10 @@ LING_TOKEN = f"[\\p{{L}}\\p{{M}}\\p{{Nd}}]+|[^\\p{{L}}\\p{{M}}\\p{{Nd}}{WHITESPA
 TERM_TOKEN = r"[\p{L}\p{N}_]+"
 
 
-def _accented_vowels() -> str:
-    """Lower-case Latin letters whose base letter is a vowel (a e i o u y), by decomposition."""
-    out = []
+def _accented_vowels() -> tuple[str, str]:
+    """Lower-case Latin letters whose base letter is a vowel (a e i o u y), found by decomposition,
+    and their base letters, position by position."""
+    accented, bases = [], []
     for start, end in ((0x00C0, 0x024F), (0x1E00, 0x1EFF)):
         for cp in range(start, end + 1):
             ch = chr(cp)
@@ -45,12 +46,22 @@ def _accented_vowels() -> str:
                 continue
             base = unicodedata.normalize("NFD", ch)[0]
             if base in "aeiouy" and ch != base:
-                out.append(ch)
-    return "".join(out)
+                accented.append(ch)
+                bases.append(base)
+    return "".join(accented), "".join(bases)
 
 
-ACCENTED_VOWELS = _accented_vowels()
-VOWEL_RUN = f"[aeiouy{ACCENTED_VOWELS}]+"
+ACCENTED_VOWELS, VOWEL_BASES = _accented_vowels()
+# Syllable counting works on text whose accented vowels were mapped to their base letters
+# (a per-character table lookup), so the vowel class below stays six letters long.
+VOWEL_RUN = "[aeiouy]+"
+# A whole word with at least one letter and no vowel.
+VOWELLESS_WORD = f"(?<!{NON_SPACE})(?={NON_SPACE}*\\p{{L}})[^{WHITESPACE}aeiouy]+(?!{NON_SPACE})"
+
+
+def vowel_folded(text) -> Column:
+    """Lower-cased text with accented vowels replaced by their base vowels."""
+    return F.translate(F.lower(ts(text)), ACCENTED_VOWELS, VOWEL_BASES)
 
 
 def words(text) -> Column:
@@ -116,12 +127,11 @@ def readability_columns(text="text") -> dict[str, Column]:
     pieces = F.split(F.coalesce(t, F.lit("")), SENTENCE_END)
     long_pieces = F.size(F.filter(pieces, lambda p: F.regexp_count(p, F.lit(LEXICON_WORD)) > 2))
     sentences = F.when(lex > 0, F.greatest(long_pieces, F.lit(1))).otherwise(F.lit(0))
-    lex_words = F.coalesce(F.regexp_extract_all(t, F.lit(LEXICON_WORD), 0), F.array().cast("array<string>"))
-    syllables = F.aggregate(
-        lex_words, F.lit(0),
-        lambda acc, w: acc + F.when(w.rlike(r"\p{L}"),
-                                    F.greatest(F.regexp_count(F.lower(w), F.lit(VOWEL_RUN)), F.lit(1)))
-        .otherwise(F.lit(0)))
+    # Per word with a letter: its vowel runs, at least one. Vowels are letters and runs never
+    # cross white space, so the sum is every vowel run of the text plus the words that have a
+    # letter but no vowel, two counts over the whole text instead of one per word.
+    folded = vowel_folded(t)
+    syllables = _count(folded, VOWEL_RUN) + _count(folded, VOWELLESS_WORD)
     grade = F.when(lex > 0, F.lit(0.39) * lex / sentences + F.lit(11.8) * syllables / lex - F.lit(15.59)) \
         .otherwise(F.lit(0.0))
     return {
