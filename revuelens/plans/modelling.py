@@ -29,7 +29,7 @@ from revuelens.operators.splits import global_position
 from revuelens.plans import text_models as TM
 from revuelens.plans.evaluation import leaderboard_long
 from revuelens.plans.preparation import labelled_reviews
-from revuelens.plans.text_reports import basic_text_features, linguistic_features
+from revuelens.plans import text_reports as TR
 from revuelens.sources import sinks
 from revuelens.sources.tables import read_table
 
@@ -447,10 +447,20 @@ def feature_selection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole text job: every review's basic counts, readability, sentiment, linguistic profile,
-    text-model scores and topic shares joined into one model-ready row, with its split and targets."""
+    text-model scores and topic shares joined into one model-ready row, with its split and targets.
+
+    Each feature family is its own projection over the kept reviews, joined on review_id: the
+    families share one de-duplication exchange and its partitioning by review_id, so the joins
+    add no shuffle, and no single projection has to carry every family's expressions.
+    """
     lab = labelled_reviews(spark, tables_dir).select(
-        "review_id", "business_id", "split", F.col("stars").alias("review_stars"), "text", "votes", "has_votes",
+        "review_id", "business_id", "split", F.col("stars").alias("review_stars"), "votes", "has_votes",
         "vote_level", "votes_td", "vote_level_td", "votes_tdbd")
-    basic = basic_text_features(lab, read_table(spark, tables_dir, "sentiment_lexicon"))
-    full = linguistic_features(basic, read_table(spark, tables_dir, "word_lexicon"))
-    return full.drop("text").join(submodel_scores(spark, tables_dir), "review_id", "left")
+    families = [TR.text_length_stats(spark, tables_dir), TR.token_class_counts(spark, tables_dir),
+                TR.readability_grade(spark, tables_dir), TR.sentiment_scores(spark, tables_dir).drop("n_matched"),
+                TR.tag_counts(spark, tables_dir), TR.dependency_profile(spark, tables_dir),
+                TR.entity_profile(spark, tables_dir)]
+    out = lab
+    for fam in families:
+        out = out.join(fam, "review_id", "left")
+    return out.join(submodel_scores(spark, tables_dir), "review_id", "left")
