@@ -192,6 +192,17 @@ def similar_texts(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFra
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def one_of_each(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
+    """The document with the smallest id of each group of similar ones, with its columns as they
+    were. Rows that repeat this id stay once; texts without words and rows without an id all stay."""
+    groups = similar_texts(docs, width, percent)
+    copies = groups.where((F.col("doc_id") != F.col("component_id")) & (F.col("n_shingles") > 0)).select("doc_id")
+    kept = docs.join(copies.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("n_shingles > 0").groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
+        kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     linked = _linked(F.col("shared"), F.size("a_set"), F.size("b_set"), percent)
     return _compare(pairs, sets).where(linked).select("a", "b")
