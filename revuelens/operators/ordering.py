@@ -18,18 +18,54 @@ found with a grouped aggregation that combines map-side, so a hot group costs no
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Spark finds persisted tables by their plan, which stays the same when input files are
+    # replaced; a condition that is new in each call keeps it from returning the old rows.
+    call = uuid.uuid4().hex
+    return (df.where(F.lit(call) == F.lit(call)).repartitionByRange(n, *order).sortWithinPartitions(*order)
             .withColumn("_part", F.spark_partition_id())
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 
+def global_position(df: DataFrame, time: str, key: str, partitions: int | None = None) -> DataFrame:
+    """Add ``_pos``, the 1-based position of each row in ascending (time, key) order with null
+    times first, and ``_total``, the number of rows. ``key`` must be unique.
+
+    Positions are computed on the narrow (key, time) table. That table is range-partitioned
+    once and persisted, so the per-partition counts and the local row numbers come from the
+    very same partitioning (a second, separately sampled range exchange could cut elsewhere).
+    The positions then join back to the wide rows on ``key``, which shuffles only the narrow side.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(time).asc_nulls_first(), F.col(key).asc_nulls_first()]
+    call = uuid.uuid4().hex  # see _ranged
+    ranged = (df.select(key, time).where(F.lit(call) == F.lit(call)).repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+              .select(key, "_part", (F.col("_mid") - F.shiftleft("_part", _LOCAL_BITS)).alias("_local"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: the windows here run over a table bounded by the partition count.
+    offsets = counts.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy()).alias("_total"))
+    positions = ranged.join(F.broadcast(offsets), "_part").select(
+        key, (F.col("_offset") + F.col("_local") + 1).alias("_pos"), "_total")
+    return df.join(positions, key)
+
+
 def running_totals(df: DataFrame, order: list[Column], sums: list[str], group: list[str] | None = None,
                    carry: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Add ``<c>_before`` for each column in ``sums``: the total of ``c`` over all strictly earlier

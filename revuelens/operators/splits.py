@@ -1,65 +1,48 @@
 """Chronological and hashed train/test/holdout splits.
 
-``temporal_split`` needs each row's position in one global order. A window without a
-partition key would pull every row into a single task, so positions are computed in two
-levels instead: rows are range-partitioned on the sort key (the range exchange samples
-the key, so a crowded date is spread over partitions like any other because the unique
-id breaks ties), each partition numbers its sorted rows locally, and a small table of
-per-partition counts, one row per partition, gives every partition its starting offset.
-That table is bounded by the partition count, so it is broadcast.
+A chronological split needs only the two rows at which one part ends and the next begins. Rows
+are counted by day, which tells the day of each boundary; only that day's rows are put in order.
+Every row is then labelled by comparing it with the two boundaries, without a join to positions.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TRAIN, TEST, HOLDOUT = "train", "test", "holdout"
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def global_position(df: DataFrame, time: str, key: str, partitions: int | None = None) -> DataFrame:
-    """Add ``_pos``, the 1-based position of each row in ascending (time, key) order with null
-    times first, and ``_total``, the number of rows. ``key`` must be unique.
-
-    Positions are computed on the narrow (key, time) table. That table is range-partitioned
-    once and persisted, so the per-partition counts and the local row numbers come from the
-    very same partitioning (a second, separately sampled range exchange could cut elsewhere).
-    The positions then join back to the wide rows on ``key``, which shuffles only the narrow side.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(time).asc_nulls_first(), F.col(key).asc_nulls_first()]
-    ranged = (df.select(key, time).repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-              .select(key, "_part", (F.col("_mid") - F.shiftleft("_part", _LOCAL_BITS)).alias("_local"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the windows here run over a table bounded by the partition count.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy()).alias("_total"))
-    positions = ranged.join(F.broadcast(offsets), "_part").select(
-        key, (F.col("_offset") + F.col("_local") + 1).alias("_pos"), "_total")
-    return df.join(positions, key)
+def boundary_rows(df: DataFrame, time: str, key: str, cuts: tuple[float, ...]) -> DataFrame:
+    """One row with a column ``_end<i>`` for each cut: (time, key) of the row at position
+    ``floor(rows * cut)`` in ascending order, null times first; null where that is 0."""
+    rows = df.select(F.col(time).alias("_time"), F.col(key).alias("_key"), F.to_date(time).alias("_day"))
+    days = rows.groupBy("_day").agg(F.count("*").alias("_rows"))
+    # One row per day: the windows here run over a table bounded by the calendar.
+    days = days.select("*", F.sum("_rows").over(Window.orderBy(F.col("_day").asc_nulls_first())).alias("_upto"),
+                       F.sum("_rows").over(Window.partitionBy()).alias("_total"))
+    wanted = F.explode(F.array(*[F.struct(F.lit(i).alias("cut"), F.floor(F.col("_total") * F.lit(float(cut))).alias("place"))
+                                 for i, cut in enumerate(cuts)]))
+    days = days.select(F.col("_day").alias("_of"), (F.col("_upto") - F.col("_rows")).alias("_before"), "_upto", wanted.alias("_w"))
+    days = days.where("_w.place > _before and _w.place <= _upto").select(
+        "_of", F.col("_w.cut").alias("_cut"), (F.col("_w.place") - F.col("_before")).alias("_place"))
+    in_day = Window.partitionBy("_cut").orderBy(F.col("_time").asc_nulls_first(), F.col("_key").asc_nulls_first())
+    ends = (rows.join(days, F.col("_day").eqNullSafe(F.col("_of"))).withColumn("_n", F.row_number().over(in_day))
+            .where("_n = _place"))
+    return ends.agg(*[F.max(F.when(F.col("_cut") == i, F.struct("_time", "_key"))).alias(f"_end{i}") for i in range(len(cuts))])
 
 
 def temporal_split(df: DataFrame, time: str = "date", key: str = "review_id",
-                   cuts: tuple[float, float] = (0.70, 0.85), partitions: int | None = None) -> DataFrame:
+                   cuts: tuple[float, float] = (0.70, 0.85)) -> DataFrame:
     """Label rows 'train', 'test' or 'holdout' by their place in (time, key) order.
 
     With ``n`` rows, positions up to ``floor(n * cuts[0])`` are train and up to
-    ``floor(n * cuts[1])`` test, in double arithmetic; the key breaks ties in time.
+    ``floor(n * cuts[1])`` test, in double arithmetic; the key must be unique and breaks ties.
     """
-    positioned = global_position(df, time, key, partitions)
-    total = F.col("_total").cast("double")
-    split = (F.when(F.col("_pos") <= F.floor(total * F.lit(float(cuts[0]))), F.lit(TRAIN))
-             .when(F.col("_pos") <= F.floor(total * F.lit(float(cuts[1]))), F.lit(TEST))
-             .otherwise(F.lit(HOLDOUT)))
-    return positioned.withColumn("split", split).drop("_pos", "_total")
+    row = F.struct(F.col(time).alias("_time"), F.col(key).alias("_key"))
+    split = F.when(row <= F.col("_end0"), F.lit(TRAIN)).when(row <= F.col("_end1"), F.lit(TEST)).otherwise(F.lit(HOLDOUT))
+    # The boundaries are a single row.
+    return df.crossJoin(F.broadcast(boundary_rows(df, time, key, cuts))).withColumn("split", split).drop("_end0", "_end1")
 
 
 def random_split(df: DataFrame, key: str = "review_id", seed: int = 12345,

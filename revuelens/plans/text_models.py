@@ -188,18 +188,18 @@ def svm_calibrated_score(spark: SparkSession, tables_dir: str, labelled: DataFra
 
 def ngram_classifier_score(spark: SparkSession, tables_dir: str, features: int = 1 << 18,
                            labelled: DataFrame | None = None) -> DataFrame:
-    """Linear classifier on hashed word unigrams and bigrams of the labelled lines (length-scaled,
-    in the spirit of a bag-of-n-grams text classifier); positive-class probability per review."""
-    lines = labeled_lines(spark, tables_dir, labelled)
-    toks = lines.withColumn("_tok", F.slice(F.split("line", " "), 2, 1 << 30)) \
-        .withColumn("_tok", F.filter("_tok", lambda t: t != ""))
+    """Linear classifier on hashed word unigrams and bigrams (length-scaled, in the spirit of a
+    bag-of-n-grams text classifier), fitted on the training reviews whose votes are known;
+    positive-class probability of every kept review."""
+    labelled = labelled if labelled is not None else labelled_reviews(spark, tables_dir)
+    toks = labelled.select("review_id", "split", F.col("has_votes").cast("double").alias("label"),
+                           F.coalesce(normalized_tokens("text"), F.array().cast("array<string>")).alias("_tok"))
     pairs = NGram(n=2, inputCol="_tok", outputCol="_pairs").transform(toks)
-    grams = pairs.withColumn("_grams", F.concat("_tok", "_pairs"))
-    data = grams.withColumn("label", F.when(F.col("line").startswith("__label__True"), 1.0).otherwise(0.0))
+    data = pairs.withColumn("_grams", F.concat("_tok", "_pairs"))
     tf = HashingTF(inputCol="_grams", outputCol="_tf", numFeatures=features)
     norm = Normalizer(p=2.0, inputCol="_tf", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-4, maxIter=25)
-    model = Pipeline(stages=[tf, norm, lr]).fit(data.where(F.col("split") == "train"))
+    model = Pipeline(stages=[tf, norm, lr]).fit(data.where("split = 'train' and label is not null"))
     out = model.transform(data)
     return out.select("review_id", "split", F.round(vector_to_array("probability")[1], 4).alias("ft_prob"))
 
@@ -212,7 +212,8 @@ def lda_model(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 42,
     terms = [r["term"] for r in dictionary.select("term", "idx").orderBy("idx").collect()]
     cv = CountVectorizerModel.from_vocabulary(terms, inputCol="lemmas", outputCol="features")
     vecs = cv.transform(docs)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features")
+    # Every iteration reads all training texts, so there are max_iter full passes.
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features")
     model = lda.fit(vecs.where(F.col("split") == "train"))
     return model, dictionary, vecs
 
