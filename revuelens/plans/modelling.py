@@ -24,8 +24,7 @@ from revuelens.functions import text as T
 from revuelens.operators import metrics as MX
 from revuelens.operators import selection as S
 from revuelens.operators import textfeatures as TF
-from revuelens.operators.ordering import rank_within
-from revuelens.operators.ordering import global_position
+from revuelens.operators.ordering import global_position, rank_within
 from revuelens.plans import text_models as TM
 from revuelens.plans.evaluation import leaderboard_long
 from revuelens.plans.preparation import labelled_reviews
