@@ -34,8 +34,8 @@ ROUNDS = 8
 #: How common a shingle is, is counted in so many cells (a power of two); it orders the index
 #: only, so shingles that share a cell cost time, never a result.
 CELLS = 1 << 22
-#: The counts travel between tasks in so many parts.
-PARTS = 64
+#: The counts travel between tasks in so many parts, and are summed in so many groups first.
+PARTS, GROUPS = 64, 16
 
 
 class ShingleSets:
@@ -68,7 +68,7 @@ def count_commonness(docs: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             for values in shingles(list(batch["text"]), width):
                 np.add.at(counts, ShingleSets.cells(np.unique(values)), 1)
-        salt = np.random.default_rng(int(counts.sum())).integers(64)
+        salt = np.random.default_rng(int(counts.sum())).integers(GROUPS)
         yield pd.DataFrame({"part": range(PARTS), "salt": salt,
                             "counts": [part.tobytes() for part in np.split(counts, PARTS)]})
 
@@ -110,10 +110,16 @@ def _pairs(entries: DataFrame, percent: int) -> DataFrame:
                     F.col("b.n").alias("b_n")))
 
 
-def _with_pairs(entries: DataFrame) -> DataFrame:
+def _with_pairs(entries: DataFrame, all_apart: bool = False) -> DataFrame:
     """Entries of lists in which some sets are not known to be connected, with ``short``: whether
-    these make at most SHORT_LIST pairs for each set of the list."""
-    groups = entries.groupBy("key", "root").agg(F.count("*").cast("double").alias("size"))
+    these make at most SHORT_LIST pairs for each set of the list.
+
+    Sets with one ``root`` are known to be connected; with ``all_apart`` each set has its own.
+    """
+    if all_apart:
+        groups = entries.select("key", F.lit(1.0).alias("size"))
+    else:
+        groups = entries.groupBy("key", "root").agg(F.count("*").cast("double").alias("size"))
     lists = groups.groupBy(F.col("key").alias("of")).agg(
         F.sum("size").alias("length"), F.sum(F.col("size") * F.col("size")).alias("known"))
     pairs = (F.col("length") * F.col("length") - F.col("known")) / 2
@@ -159,7 +165,7 @@ def similar_texts(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFra
     classes = save(classes, "shingle-classes")
 
     entries = _with_pairs(classes.where("id is not null").select(
-        F.explode("rare").alias("key"), "id", "n", "rarity", F.col("id").alias("root")))
+        F.explode("rare").alias("key"), "id", "n", "rarity", F.col("id").alias("root")), all_apart=True)
     entries = save(entries, "shared-shingles")
     in_long = entries.where("not short").groupBy(F.col("id").alias("of")).agg(F.count("*").alias("more"))
     rest = F.greatest(*[F.ceil(percent * F.col(n) / 100) - 1 for n in ("a_n", "b_n")])
@@ -169,7 +175,8 @@ def similar_texts(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFra
                     >= _least_overlap(F.col("a_n"), F.col("b_n"), percent)).select("a", "b"))
     close = save(close, "close-pairs")
     used = entries.where("not short").select("id").union(close.select("a")).union(close.select("b"))
-    sets = save(docs.join(used.distinct(), F.col("doc_id") == F.col("id")).select(
+    used = save(used.distinct(), "used-ids")
+    sets = save(docs.join(used, F.col("doc_id") == F.col("id")).select(
         "id", F.pandas_udf(whole_sets, "array<long>")("text").alias("shingles")), "used-sets")
 
     links = save(_links(close, sets, percent), "links")
@@ -179,9 +186,7 @@ def similar_texts(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFra
             break
         compared = save(_outside_pivots(entries, sets, percent), "outside-pivots")
         links = links.unionByName(compared.where("linked").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
-        roots = components(links)
-        entries = (compared.where("key is not null").join(roots, F.col("id") == F.col("node"), "left")
-                   .select("key", "id", "n", "rarity", F.coalesce("component", "id").alias("root")))
+        entries = compared.where("key is not null").select("key", "id", "n", "rarity", "root")
         entries = save(_with_pairs(entries), "shared-outside")
         close = _pairs(entries.where("short") if turn < ROUNDS - 1 else entries, percent).select("a", "b").distinct()
         links = links.unionByName(save(_links(close, sets, percent), "links"))
@@ -214,10 +219,12 @@ def _outside_pivots(entries: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
     Of these, as many of the most common are left out as the set must at least share outside the
     pivot with any that it is linked to. A set without a shingle outside has one row without key.
+    Sets linked to the pivot take over its root.
     """
-    first = entries.groupBy(F.col("key").alias("of")).agg(F.min(F.struct("n", "rarity", "id")).alias("pivot"))
-    pairs = (entries.join(first, F.col("key") == F.col("of"))
-             .select(F.col("pivot.id").alias("a"), F.col("id").alias("b"), "n", "rarity").where("a <> b").distinct())
+    first = entries.groupBy(F.col("key").alias("of")).agg(F.min(F.struct("n", "rarity", "id", "root")).alias("pivot"))
+    pairs = (entries.join(first, F.col("key") == F.col("of")).where(F.col("pivot.id") != F.col("id"))
+             .groupBy(F.col("pivot.id").alias("a"), F.col("id").alias("b"), "n", "rarity")
+             .agg(F.min("pivot.root").alias("pivot_root"), F.min("root").alias("root")))
     a_n, b_n = F.size("a_set"), F.size("b_set")
     partner = F.greatest(a_n, F.ceil(percent * b_n / F.lit(100)))
     needed = F.greatest(_least_overlap(partner, b_n, percent) - F.col("shared"), F.lit(1))
@@ -225,8 +232,9 @@ def _outside_pivots(entries: DataFrame, sets: DataFrame, percent: int) -> DataFr
     kept = F.slice(outside, F.lit(1), F.greatest(b_n - F.col("shared") - needed + 1, F.lit(0)).cast("int"))
     return (_compare(pairs, sets)
             .select(F.col("a").alias("pivot"), F.col("b").alias("id"), "n", "rarity",
-                    _linked(F.col("shared"), a_n, b_n, percent).alias("linked"), kept.alias("kept"))
-            .select("pivot", "id", "n", "rarity", "linked", F.explode_outer("kept").alias("key"))
+                    _linked(F.col("shared"), a_n, b_n, percent).alias("linked"), "pivot_root", "root", kept.alias("kept"))
+            .select("pivot", "id", "n", "rarity", "linked", F.when(F.col("linked"), F.col("pivot_root")).otherwise(
+                F.col("root")).alias("root"), F.explode_outer("kept").alias("key"))
             .withColumn("key", F.when(F.col("key").isNotNull(), F.xxhash64("pivot", "key"))))
 
 
