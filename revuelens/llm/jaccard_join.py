@@ -128,7 +128,11 @@ def _with_pairs(entries: DataFrame, all_apart: bool = False) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` with the shingles of both sides and how many they share."""
+    """``pairs``, a saved table, with the shingles of both sides and how many they share.
+
+    Only sets in a pair travel: while the pairs are few, Spark sends their ids to the sets first.
+    """
+    sets = sets.join(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), "id", "left_semi")
     a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set"))
     b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_set"))
     return pairs.join(b, "b").join(a, "a").withColumn("shared", F.size(F.array_intersect("a_set", "b_set")))
@@ -189,7 +193,7 @@ def similar_texts(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFra
         entries = compared.where("key is not null").select("key", "id", "n", "rarity", "root")
         entries = save(_with_pairs(entries), "shared-outside")
         close = _pairs(entries.where("short") if turn < ROUNDS - 1 else entries, percent).select("a", "b").distinct()
-        links = links.unionByName(save(_links(close, sets, percent), "links"))
+        links = links.unionByName(save(_links(save(close, "close-pairs"), sets, percent), "links"))
 
     roots = classes.select("set_key", "id").join(components(links), F.col("id") == F.col("node"), "left").select(
         F.col("set_key").alias("of"), F.coalesce("component", "id").alias("component"))
@@ -230,7 +234,7 @@ def _outside_pivots(entries: DataFrame, sets: DataFrame, percent: int) -> DataFr
     needed = F.greatest(_least_overlap(partner, b_n, percent) - F.col("shared"), F.lit(1))
     outside = F.array_except("b_set", "a_set")
     kept = F.slice(outside, F.lit(1), F.greatest(b_n - F.col("shared") - needed + 1, F.lit(0)).cast("int"))
-    return (_compare(pairs, sets)
+    return (_compare(save(pairs, "pivot-pairs"), sets)
             .select(F.col("a").alias("pivot"), F.col("b").alias("id"), "n", "rarity",
                     _linked(F.col("shared"), a_n, b_n, percent).alias("linked"), "pivot_root", "root", kept.alias("kept"))
             .select("pivot", "id", "n", "rarity", "linked", F.when(F.col("linked"), F.col("pivot_root")).otherwise(
