@@ -8,6 +8,7 @@ subset leaves its hash as it was.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +23,8 @@ LEAST_SHARE, MOST_SHARE = 0.005, 0.1
 SUBSETS, DENSITIES = 16, 3
 #: Documents are put in order in ranges of about so many, at most MOST_RANGES of them.
 RANGE_DOCS, MOST_RANGES = 2000, 8192
+#: Listed one by one: Java looks such characters up in a table instead of testing class by class.
+SEPARATORS = "[ \t\n\x0b\f\r" + "".join("\\" + sign for sign in string.punctuation) + "]+"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -30,7 +33,8 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def distinct_terms(text: Column) -> Column:
-    return F.array_remove(F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+")), "")
+    """The different words between white space and ASCII punctuation, in lower case."""
+    return F.array_remove(F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS)), "")
 
 
 def lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE) -> list[str]:
@@ -45,25 +49,35 @@ def fingerprint(text: Column, terms: list[str]) -> Column:
     """The hashes of a text, each with its lexicon subset, as an array.
 
     Subsets keep one term in 2 ** d; of the densities d, those are used at which about one of the
-    text's terms or fewer is left, so that an edited text of similar length shares some of them. A text without a term of the lexicon is hashed over all its
-    terms; one without any has no hashes.
+    text's terms or fewer is left, so that an edited text of similar length shares some of them.
+    A text without a term of the lexicon is hashed over all its terms; one without any has no hashes.
     """
-    known = F.split(F.lit(" ".join(terms)), " ")
 
-    def hashes(found: Column) -> Column:
-        density = F.floor(F.log2(F.greatest(F.size(found), F.lit(1)))).cast("int")
-
-        def of_subset(k: Column) -> Column:
-            step = F.pow(F.lit(2), density + F.floor(k / SUBSETS)).cast("long")
-            kept = F.filter(found, lambda term: F.pmod(F.xxhash64(term, k), step) == 0)
-            return _let(kept, lambda subset: F.when(F.size(subset) > 0, F.concat_ws(
-                ":", density + F.floor(k / SUBSETS), F.pmod(k, F.lit(SUBSETS)),
-                F.substring(F.hex(F.xxhash64(F.array_join(subset, " "))), -8, 8))))
-
-        return F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(DENSITIES * SUBSETS - 1)), of_subset))
-
-    return _let(distinct_terms(text), lambda own: _let(
-        F.array_intersect(known, own), lambda found: hashes(F.when(F.size(found) > 0, found).otherwise(F.array_sort(own)))))
+    def within(terms: Column, k: Column, density: Column) -> Column:
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), density) - 1
+        return _let(mask, lambda low_bits: F.filter(
+            terms, lambda term: F.xxhash64(term, k).bitwiseAND(low_bits) == 0))
+
+    def of_subset(subset: Column, k: Column, density: Column) -> Column:
+        return F.when(F.size(subset) > 0, F.concat_ws(
+            ":", density, k, F.substring(F.hex(F.xxhash64(subset)), -8, 8)))
+
+    def hashes(found: Column, density: Column) -> Column:
+        # The subsets of one k lie within each other, so the sparser ones are taken from the densest.
+        return F.array_compact(F.flatten(F.transform(
+            F.sequence(F.lit(0), F.lit(SUBSETS - 1)),
+            lambda k: _let(within(found, k, density), lambda densest: F.transform(
+                F.sequence(density, density + DENSITIES - 1),
+                lambda d: _let(within(densest, k, d), lambda subset: of_subset(subset, k, d)))))))
+
+    def of_terms(own: Column) -> Column:
+        known = F.filter(own, lambda term: term.isin(terms))
+        return _let(known, lambda found: _let(
+            F.transform(F.array_sort(F.when(F.size(found) > 0, found).otherwise(own)), lambda term: F.xxhash64(term)),
+            lambda sorted_terms: _let(F.floor(F.log2(F.greatest(F.size(sorted_terms), F.lit(1)))).cast("int"),
+                                      lambda density: hashes(sorted_terms, density))))
+
+    return _let(distinct_terms(text), of_terms)
 
 
 def likeness(first: Column, second: Column) -> Column:
