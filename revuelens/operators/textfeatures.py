@@ -1,13 +1,7 @@
-"""Per-review language features computed inside each row.
+"""Language features of reviews: lexicon scores, tags, lemmas and counts of labelled tokens and spans.
 
-Tokens of a review never leave its row: lexicon lookups go through literal maps (see
-:mod:`revuelens.operators.lexicon`), and counts come from higher-order array functions. The
-review table is therefore never exploded to one row per token and shuffled back, and the
-features keep the partitioning of the review table.
-
-The functions take token arrays as columns: callers tokenise once into a column (one
-projection) and compute the features in the next, so no array function re-tokenises the
-text for each element it visits.
+Features that look words up join the exploded tokens with the lexicon and count them again per
+review; such rows keep the partitioning of the reviews they come from.
 """
 
 from __future__ import annotations
@@ -31,13 +25,6 @@ ENTITY_TYPES = ["CARDINAL", "DATE", "EVENT", "FAC", "GPE", "LANGUAGE", "LAW", "L
 CONTENT_TAGS = ["NOUN", "VERB", "ADJ", "ADV"]
 
 
-def _equals(value: str):
-    """A one-argument predicate for array filters (a default argument would be read as an index)."""
-    def test(x: Column) -> Column:
-        return x == value
-    return test
-
-
 # ---------------------------------------------------------------- sentiment
 
 
@@ -85,15 +72,6 @@ def sentiment_by_join(df: DataFrame, key: str, tokens: str, sentiment_lexicon: D
 # ---------------------------------------------------------------- stop words and tags
 
 
-def stopword_columns(tokens: Column, word_lexicon: DataFrame) -> dict[str, Column]:
-    """token_cnt (punctuation counted), stopword_cnt and stopword_pct (5 decimals), from a column of
-    :func:`revuelens.functions.text.linguistic_tokens`."""
-    stops = lookup_map(word_lexicon.where(F.col("is_stop")), "word", "is_stop")
-    n = F.size(tokens)
-    stop_n = F.size(F.filter(tokens, lambda t: F.coalesce(F.try_element_at(stops, F.lower(t)), F.lit(False))))
-    return {"token_cnt": n.cast("int"), "stopword_cnt": stop_n.cast("int"), "stopword_pct": T.share(stop_n, n)}
-
-
 def fallback_tag(t: Column) -> Column:
     """Tag of a token missing from the lexicon: NUM, PUNCT, SYM or X."""
     return (F.when(t.rlike(r"^\p{Nd}+$"), F.lit("NUM"))
@@ -102,23 +80,6 @@ def fallback_tag(t: Column) -> Column:
             .otherwise(F.lit("X")))
 
 
-def tag_array(tokens: Column, word_lexicon: DataFrame) -> Column:
-    """Tag of each token: its lexicon tag, else :func:`fallback_tag`."""
-    pos_map = lookup_map(word_lexicon, "word", "pos")
-    return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(pos_map, F.lower(t)), fallback_tag(t)))
-
-
-def pos_columns(tokens: Column, tags: Column) -> dict[str, Column]:
-    """Count and share of tokens for each of the 17 tags, from token and tag array columns."""
-    n = F.size(tokens)
-    out: dict[str, Column] = {}
-    for tag in TAGS:
-        c = F.size(F.filter(tags, _equals(tag)))
-        out[f"pos_{tag.lower()}_cnt"] = c.cast("int")
-        out[f"pos_{tag.lower()}_pct"] = T.share(c, n)
-    return out
-
-
 def tag_counts_by_join(df: DataFrame, key: str, tokens: str, word_lexicon: DataFrame) -> DataFrame:
     """Per row of ``df`` (one per ``key``): token_cnt, stopword_cnt and stopword_pct, and the count
     and share of each of the 17 tags.
@@ -158,50 +119,19 @@ def content_lemmas(letters: Column, word_lexicon: DataFrame) -> Column:
 # ---------------------------------------------------------------- entities
 
 
-# Patterns for entities that a word lexicon cannot list; matched on the raw text.
-ENTITY_PATTERNS = {
-    "MONEY": r"[$€£¥]\s?\p{Nd}+(?:[.,]\p{Nd}+)*",
-    "PERCENT": r"\p{Nd}+(?:[.,]\p{Nd}+)?\s?%",
-    "TIME": r"(?i)(?<![\p{Nd}:])\p{Nd}{1,2}:\p{Nd}{2}(?:\s?[ap]\.?m\.?)?(?![\p{Nd}:])|(?i)(?<![\p{L}\p{Nd}])\p{Nd}{1,2}\s?[ap]\.?m\.?(?![\p{L}])",
-    "DATE": r"(?<![\p{Nd}])\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}(?![\p{Nd}])|(?<![\p{Nd}/])\p{Nd}{1,2}/\p{Nd}{1,2}/\p{Nd}{2,4}(?![\p{Nd}/])",
-    "ORDINAL": r"(?i)(?<![\p{L}\p{Nd}])\p{Nd}+(?:st|nd|rd|th)(?![\p{L}\p{Nd}])",
-    "CARDINAL": r"(?<![\p{L}\p{Nd}$€£¥.,:/%-])\p{Nd}+(?:[.,]\p{Nd}+)?(?![\p{L}\p{Nd}%:/]|[.,]\p{Nd})",
-}
-
+# ---------------------------------------------------------------- counts of given labels
 
-def gazetteer_labels(letters: Column, word_lexicon: DataFrame) -> Column:
-    """Entity types of the lexicon words among ``letters``, in order."""
-    ent_map = lookup_map(word_lexicon.where(F.col("entity").isNotNull()), "word", "entity")
-    return F.filter(F.transform(letters, lambda t: F.try_element_at(ent_map, t)), lambda x: x.isNotNull())
 
+def label_counts(labels: DataFrame, key: str, label: str, names: list[str], prefix: str) -> DataFrame:
+    """Per ``key``, the rows with each label as ``<prefix>_<name>_cnt`` and all its rows as ``<prefix>_cnt``.
 
-def entity_counts(text: Column, labels: Column) -> dict[str, Column]:
-    """Entity span counts per type: patterns on the raw text for numbers, money, shares, dates and
-    times, plus gazetteer ``labels`` (places, organisations, people, groups, dates)."""
-    out = {}
-    for et in ENTITY_TYPES:
-        c = F.size(F.filter(labels, _equals(et)))
-        if et in ENTITY_PATTERNS:
-            c = c + F.coalesce(F.regexp_count(text, F.lit(ENTITY_PATTERNS[et])), F.lit(0))
-        out[et] = c
-    return out
-
-
-def entity_columns(text: Column, labels: Column, tokens: Column) -> dict[str, Column]:
-    """ent_cnt and ent_<type>_cnt, each with a _pct twin divided by the token count."""
-    counts = entity_counts(text, labels)
-    n = F.size(tokens)
-    total = None
-    for c in counts.values():
-        total = c if total is None else total + c
-    out = {"ent_cnt": total.cast("int"), "ent_pct": T.share(total, n)}
-    for et, c in counts.items():
-        out[f"ent_{et.lower()}_cnt"] = c.cast("int")
-        out[f"ent_{et.lower()}_pct"] = T.share(c, n)
-    return out
+    Counts are combined inside each task before the shuffle, to one row per key.
+    """
+    return labels.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias(f"{prefix}_cnt"), *[
+        F.count_if(F.col(label) == name).cast("int").alias(f"{prefix}_{name.lower()}_cnt") for name in names])
 
 
-# ---------------------------------------------------------------- annotation and dependencies
+# ---------------------------------------------------------------- annotation
 
 
 def suffix_tag(t: Column) -> Column:
@@ -219,52 +149,10 @@ def suffix_tag(t: Column) -> Column:
             .otherwise(F.lit("X")))
 
 
-def annotated_tokens(tokens: Column, word_lexicon: DataFrame) -> Column:
-    """Array of token structs (position, token, lemma, pos, is_stop, entity) for one review."""
-    info = lookup_map(word_lexicon, "word", ["pos", "lemma", "entity", "is_stop"])
-
-    def annotate(t, i):
-        e = F.try_element_at(info, F.lower(t))
-        return F.struct(
-            i.cast("int").alias("position"), t.alias("token"),
-            F.coalesce(e["lemma"], F.lower(t)).alias("lemma"),
-            F.coalesce(e["pos"], suffix_tag(t)).alias("pos"),
-            F.coalesce(e["is_stop"], F.lit(False)).alias("is_stop"),
-            e["entity"].alias("entity"))
-
-    return F.transform(tokens, annotate)
-
-
-def heuristic_dependencies(tags: Column, tokens: Column) -> Column:
-    """Dependency labels assigned by a fixed rule from each token's tag and its neighbours.
-
-    These labels are synthetic: no parser is involved. The first verb of the review is the
-    root, later verbs are conjuncts; a noun after a preposition is its object, a noun after a
-    verb a direct object, other nouns subjects.
-    """
-    def label(tag, i):
-        prev = F.when(i >= 1, F.element_at(tags, i))
-        word = F.lower(F.element_at(tokens, i + 1))
-        first_verb = F.array_position(tags, F.lit("VERB")) == i + 1
-        return (F.when(tag == "PUNCT", "punct").when(tag == "DET", "det").when(tag == "ADJ", "amod")
-                .when(tag == "ADV", "advmod").when(tag == "ADP", "prep").when(tag == "AUX", "aux")
-                .when(tag.isin("CONJ", "CCONJ"), "cc").when(tag == "SCONJ", "mark")
-                .when((tag == "PART") & word.isin("not", "never", "n't"), "neg").when(tag == "PART", "prt")
-                .when(tag == "NUM", "nummod").when(tag == "PRON", "nsubj").when(tag == "PROPN", "compound")
-                .when(tag == "INTJ", "intj").when((tag == "VERB") & first_verb, "ROOT").when(tag == "VERB", "conj")
-                .when((tag == "NOUN") & (prev == "ADP"), "pobj").when((tag == "NOUN") & (prev == "VERB"), "dobj")
-                .when(tag == "NOUN", "nsubj").otherwise("dep"))
-
-    return F.transform(tags, label)
-
-
-def dependency_columns(tokens: Column, deps: Column) -> dict[str, Column]:
-    """Count and share of tokens for each of the 45 relations, from token and relation array columns
-    (see :func:`heuristic_dependencies`)."""
-    n = F.size(tokens)
-    out = {}
-    for rel in RELATIONS:
-        c = F.size(F.filter(deps, _equals(rel)))
-        out[f"dep_{rel.lower()}_cnt"] = c.cast("int")
-        out[f"dep_{rel.lower()}_pct"] = T.share(c, n)
-    return out
+def annotated_tokens(tokens: DataFrame, word_lexicon: DataFrame) -> DataFrame:
+    """Add lemma, tag, stop flag and entity type to rows with a ``token``, from the lexicon or its form."""
+    entries = word_lexicon.select("word", "lemma", "pos", "is_stop", "entity")
+    token = F.col("token")
+    return tokens.join(entries, F.lower(token) == F.col("word"), "left").select(
+        *tokens.columns, F.coalesce("lemma", F.lower(token)).alias("lemma"),
+        F.coalesce("pos", suffix_tag(token)).alias("pos"), F.coalesce("is_stop", F.lit(False)).alias("is_stop"), "entity")

@@ -8,7 +8,7 @@ many tasks instead of one window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
@@ -20,6 +20,7 @@ from revuelens.operators.enrich import text_view as to_text_view
 from revuelens.operators.ordering import running_totals
 from revuelens.plans.modelling import model_table
 from revuelens.plans.preparation import labelled_reviews, load_kept_reviews, run_preparation
+from revuelens.plans.review_reports import business_counters_asof_review
 from revuelens.sources import sinks
 from revuelens.sources.tables import read_table
 
@@ -255,3 +256,24 @@ def export_feature_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = sinks.feature_manifest(table, ["review_id", "business_id", "split", "has_votes", "votes", "votes_td"])
     manifest.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/features")
     return spark.read.option("header", True).csv(f"{out_dir}/features")
+
+
+def rewind_accuracy_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far check-in counts rewound in proportion to time fall from the actual ones, by year of the review."""
+    rewound = business_counters_asof_review(spark, tables_dir).select(
+        "review_id", F.col("biz_checkin_count_td").alias("rewound"))
+    actual = checkins_before_review(spark, tables_dir).select("review_id", F.col("checkins_before").alias("actual"))
+    dated = load_kept_reviews(spark, tables_dir).where("date IS NOT NULL").select("review_id", F.year("date").alias("year"))
+    return dated.join(rewound, "review_id").join(actual, "review_id").groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("actual").alias("mean_actual"),
+        F.avg("rewound").alias("mean_rewound"), F.avg(F.abs(F.col("rewound") - F.col("actual"))).alias("mae"))
+
+
+def member_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews written and votes received per author and month, with running totals over the author's months."""
+    dated = load_kept_reviews(spark, tables_dir).where("date IS NOT NULL")
+    monthly = dated.groupBy("user_id", F.date_trunc("month", "date").cast("timestamp_ntz").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.coalesce(F.sum(vote_total()), F.lit(0)).cast("long").alias("votes"))
+    so_far = Window.partitionBy("user_id").orderBy("month")
+    return monthly.withColumns({"reviews_to_date": F.sum("n_reviews").over(so_far),
+                                "votes_to_date": F.sum("votes").over(so_far)})

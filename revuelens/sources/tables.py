@@ -42,6 +42,8 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("hours", HOURS)),
     "checkins": _schema(("business_id", S), ("date", S)),
     "vote_refresh": _schema(("review_id", S), ("useful", L), ("funny", L), ("cool", L), ("crawled_at", TS)),
+    "review_parses": _schema(("review_id", S), ("relations", T.ArrayType(S))),
+    "entity_spans": _schema(("review_id", S), ("start", T.IntegerType()), ("end", T.IntegerType()), ("label", S)),
     "sentiment_lexicon": _schema(("word", S), ("polarity", D), ("subjectivity", D), ("intensity", D),
                                  ("is_negation", B)),
     "word_lexicon": _schema(("word", S), ("pos", S), ("lemma", S), ("entity", S), ("is_stop", B)),
