@@ -1,16 +1,18 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on words typical of toxic texts and one on ordinary
-text. A window that the toxic dictionary shortens more than the ordinary one speaks like toxic
-text; a document is as toxic as its worst window. Thresholds on that distance are calibrated to
-probabilities on labelled documents that the dictionaries have not seen.
+There are two zstandard dictionaries, one of words typical of toxic texts and one of ordinary
+words. A word that the toxic dictionary shortens more than the ordinary one speaks like toxic text.
+The distances of all words of a document add up, as far as they exceed what ordinary texts reach, so
+that several toxic words count more than one. The sums are calibrated to probabilities on labelled
+documents that the dictionaries have not seen.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,8 @@ TOXIC_FROM = 0.7
 #: texts, TYPICAL_RATIO times as often as in ordinary ones.
 MIN_TEXTS, TYPICAL_RATIO = 4, 8
 TOXIC_DICTIONARY_BYTES, ORDINARY_DICTIONARY_BYTES = 2048, 32768
-ORDINARY_SAMPLES = 200_000
+#: A word's distance counts as far as it exceeds this quantile of the untypical words of ordinary texts.
+USUAL_QUANTILE = 0.995
 #: Distances of words already seen are kept up to this number by each task.
 CACHED_WORDS = 200_000
 
@@ -37,45 +40,51 @@ def words(text: str | None) -> list[bytes]:
 
 
 def window(word: bytes) -> bytes:
-    """A window is one word, written twice: zstandard stores shorter input uncompressed."""
-    return b" %b %b " % (word, word)
+    """The word and zeros behind it: zstandard neither matches nor indexes the last bytes it gets."""
+    return b" %b %b" % (word, bytes(24))
 
 
-def train_dictionary(size: int, samples: list[bytes]) -> bytes:
-    """A trained dictionary, or the samples themselves where they are too few to train one."""
-    try:
-        return zstandard.train_dictionary(size, samples).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(samples)[-size:]
+def dictionary(size: int, texts_with: Counter[bytes]) -> bytes:
+    """The words that most texts hold, each once, the most frequent last; blanks fill the unindexed end."""
+    ordered = sorted(texts_with, key=lambda word: (texts_with[word], word))
+    return b" %b %b" % (b" ".join(ordered)[-size:], b" " * 12)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, write_content_size=False, write_checksum=False, write_dict_id=False,
-                                    dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
+                                    dict_data=zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+                                    if dictionary else None)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     toxic: bytes
     ordinary: bytes
+    #: The distance that words of ordinary texts hardly exceed.
+    usual: float = 0.0
     #: Rising distances and the probability of a toxic label at each.
     distances: tuple[float, ...] = (0.0,)
     probabilities: tuple[float, ...] = (0.0,)
 
     def distance(self) -> "Distance":
-        return Distance(_compressor(self.toxic), _compressor(self.ordinary))
+        return Distance(_compressor(self.toxic), _compressor(self.ordinary), self.usual)
 
     def probability(self, distances: np.ndarray) -> np.ndarray:
         return np.interp(distances, self.distances, self.probabilities)
 
 
 class Distance:
-    """The share of a window's compressed length that the toxic dictionary saves; the largest of a text."""
+    """How far a text's words speak like toxic ones, together.
 
-    def __init__(self, toxic: zstandard.ZstdCompressor, ordinary: zstandard.ZstdCompressor):
-        self.toxic, self.ordinary, self.seen = toxic, ordinary, {}
+    A word's distance is the share of its compressed length that the toxic dictionary saves. What
+    exceeds the usual distance is summed over the distinct words and divided by the square root of
+    their number, as chance alone adds up in long texts.
+    """
+
+    def __init__(self, toxic: zstandard.ZstdCompressor, ordinary: zstandard.ZstdCompressor, usual: float = 0.0):
+        self.toxic, self.ordinary, self.usual, self.seen = toxic, ordinary, usual, {}
 
-    def _of_word(self, word: bytes) -> float:
+    def of_word(self, word: bytes) -> float:
         known = self.seen.get(word)
         if known is None:
             if len(self.seen) >= CACHED_WORDS:
@@ -85,7 +94,9 @@ class Distance:
         return known
 
     def __call__(self, text: str | None) -> float:
-        return max(map(self._of_word, set(words(text))), default=0.0)
+        distinct = set(words(text))
+        # fsum does not depend on the order of the set, which differs between processes.
+        return math.fsum(max(0.0, self.of_word(word) - self.usual) for word in distinct) / math.sqrt(max(1, len(distinct)))
 
 
 def calibrate(distances: np.ndarray, toxic: np.ndarray) -> tuple[tuple[float, ...], tuple[float, ...]]:
@@ -101,7 +112,7 @@ def calibrate(distances: np.ndarray, toxic: np.ndarray) -> tuple[tuple[float, ..
 
 
 def fit(texts: list[str | None], toxic: list[int], seed: int = 5) -> ToxicityModel:
-    """Fit on labelled texts: two thirds train the dictionaries, the others calibrate.
+    """Fit on labelled texts: two thirds fill the dictionaries, the others calibrate.
 
     Without toxic or without ordinary texts, every text gets the share of toxic ones.
     """
@@ -115,22 +126,23 @@ def fit(texts: list[str | None], toxic: list[int], seed: int = 5) -> ToxicityMod
         if label < 2:
             counts[label].update(set(words(text)))
     n_ordinary, n_toxic = (max(1, int((toxic[~calibrates] == label).sum())) for label in (0, 1))
-    typical = {word for word, n in counts[1].items()
-               if n >= MIN_TEXTS and n / n_toxic > TYPICAL_RATIO * (counts[0][word] + 1) / n_ordinary}
-    chosen = [(text, label) for text, label, held in zip(texts, toxic, calibrates, strict=True) if not held]
-    toxic_words = [window(word) for text, label in chosen if label for word in words(text) if word in typical]
-    ordinary_words = [word for text, label in chosen if not label for word in words(text)]
-    if not toxic_words or not ordinary_words:
+    typical = Counter({word: n for word, n in counts[1].items()
+                       if n >= MIN_TEXTS and n / n_toxic > TYPICAL_RATIO * (counts[0][word] + 1) / n_ordinary})
+    ordinary = Counter({word: n for word, n in counts[0].items() if word not in typical})
+    if not typical or not ordinary:
         return ToxicityModel(b"", b"", probabilities=(float(toxic.mean()),))
-    drawn = rng.integers(0, len(ordinary_words), min(ORDINARY_SAMPLES, len(ordinary_words)))
-    model = ToxicityModel(train_dictionary(TOXIC_DICTIONARY_BYTES, toxic_words),
-                          train_dictionary(ORDINARY_DICTIONARY_BYTES, [b" %b " % ordinary_words[i] for i in drawn]))
-    distance = model.distance()
-    held = [(distance(text), label) for text, label, held in zip(texts, toxic, calibrates, strict=True) if held]
+    model = ToxicityModel(dictionary(TOXIC_DICTIONARY_BYTES, typical), dictionary(ORDINARY_DICTIONARY_BYTES, ordinary))
+    held = [(text, label) for text, label, held in zip(texts, toxic, calibrates, strict=True) if held]
     if not held:
         return model
+    distance = model.distance()
+    common = [distance.of_word(word) for text, label in held if not label for word in set(words(text)) - typical.keys()]
+    model = replace(model, usual=max(0.0, float(np.quantile(common, USUAL_QUANTILE))) if common else 0.0)
+    distance = model.distance()
+    held = [(distance(text), label) for text, label in held]
     distances, labels = map(np.array, zip(*held, strict=True))
-    return ToxicityModel(model.toxic, model.ordinary, *calibrate(distances, labels))
+    distances, probabilities = calibrate(distances, labels)
+    return replace(model, distances=distances, probabilities=probabilities)
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -146,6 +146,20 @@ def test_toxic_words_score_higher():
     assert toxicity.fit([], []).probability([0.5]) == [0.0]
 
 
+def test_several_toxic_words_count_more_than_one():
+    rude = _words(10, 77).split()  # words that ordinary texts use too, but only one at a time
+
+    def text(seed, n_rude):
+        return " ".join([_words(40, seed), *random.Random(seed).sample(rude, n_rude)])
+
+    toxic = [int(i % 4 == 0) for i in range(600)]
+    model = toxicity.fit([text(i, 4 if label else int(i % 4 == 1)) for i, label in enumerate(toxic)], toxic)
+    distance = model.distance()
+    for seed in range(900, 910):
+        several, one = model.probability([distance(text(seed, n)) for n in (4, 1)])
+        assert several >= toxicity.TOXIC_FROM > one
+
+
 def test_quality_of_noise_and_prose(spark):
     prose = [(i, " ".join(f"{_words(9, 50 * i + k)}." for k in range(6))) for i in range(60)]
     noise = [(100 + i, _words(50, i).upper().replace(" ", "!! ")) for i in range(15)]
