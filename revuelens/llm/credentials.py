@@ -25,7 +25,7 @@ _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/_=-])")
+_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
 _USER = re.compile(r"""(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", re.I | re.A)
 _ENDPOINT = re.compile(r"(?:https?|ftp|ssh|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+")
 
@@ -82,12 +82,13 @@ def linked_parts(parts: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
 
     ``parts`` has ``key``, ``kind``, ``start`` and ``end``. The interval join meets on cells of
     one scope's length: a weak part looks into every cell that its scope touches, another part
-    lies in the cell of its start.
+    lies in every cell from its start to its end.
     """
     weak = parts.where(F.col("kind").isin(*COMPLETED_BY)).withColumn("cell", F.explode(F.sequence(
-        F.floor((F.col("start") - 2 * scope) / scope), F.floor((F.col("end") + scope) / scope))))
+        F.floor((F.col("start") - scope) / scope), F.floor((F.col("end") + scope) / scope))))
     other = parts.select("key", F.col("kind").alias("by"), F.col("start").alias("by_start"),
-                         F.col("end").alias("by_end"), F.floor(F.col("start") / scope).alias("cell"))
+                         F.col("end").alias("by_end"), F.explode(F.sequence(
+                             F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))).alias("cell"))
     completes = F.lit(False)
     for kind, by in COMPLETED_BY.items():
         completes = completes | ((F.col("kind") == kind) & F.col("by").isin(*by))

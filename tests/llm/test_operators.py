@@ -80,6 +80,14 @@ def test_weak_credentials_need_company(spark):
     assert {row.doc_id: (len(row.parts), len(row.linked)) for row in found} == {1: (1, 1), 2: (0, 0), 3: (1, 0), 4: (0, 0)}
 
 
+def test_long_secrets_are_linked(spark):
+    secret = "".join(random.Random(3).choices("abcdefghijkLMNOPQRSTUVW0123456789", k=700))  # made up
+    rows = [(1, f"{'x ' * 90}token={secret}\nhttps://a.example/"), (2, f"{secret}\nuser=somebody"),
+            (3, f"token={secret}{' x' * 101} https://a.example/")]
+    found = credentials.find_credentials(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: sorted(part.kind for part in row.linked) for row in found} == {1: ["endpoint"], 2: ["random", "user"], 3: []}
+
+
 def test_benchmark_passages_are_found_where_they_stand(spark, docs):
     item = "What is the name of the tall old tower that stands beside the river bank?"
     text = "Intro.  " + item.upper().replace(" ", "\n") + " the end"
