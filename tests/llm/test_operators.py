@@ -136,6 +136,17 @@ def test_shared_passages(spark):
     assert all(texts[row.doc_id][row.start:row.end] == shared and row.class_id == 1 for row in found)
 
 
+def test_passages_that_an_earlier_text_has_in_part(spark):
+    rows = []
+    for i in range(30):  # the first text of three has 40 of the 51 words that the others share
+        shared = _words(51, 1000 + i)
+        part = " ".join(shared.split()[:40])
+        rows += [(3 * i, f"{part} {_words(60, 2000 + i)}"), (3 * i + 1, f"{_words(60, 3000 + i)} {shared}"),
+                 (3 * i + 2, f"{shared} {_words(60, 4000 + i)}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id for row in found} >= {i for i in range(90) if i % 3}
+
+
 def test_fingerprints(docs):
     terms = imatch.lexicon(docs)
     rows = docs.select("doc_id", imatch.fingerprint(docs["text"], terms).alias("f")).collect()
