@@ -147,6 +147,15 @@ def test_passages_that_an_earlier_text_has_in_part(spark):
     assert {row.doc_id for row in found} >= {i for i in range(90) if i % 3}
 
 
+def test_near_copies_of_short_passages(spark):
+    rows = []
+    for i in range(100):  # two changed words leave 39 of 46 shingles
+        words = _words(50, 5000 + i).split()
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:15], "changed", *words[16:48], "too", words[49]]))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({row.doc_id for row in found}) >= 198
+
+
 def test_fingerprints(docs):
     terms = imatch.lexicon(docs)
     rows = docs.select("doc_id", imatch.fingerprint(docs["text"], terms).alias("f")).collect()
