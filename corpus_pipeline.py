@@ -17,8 +17,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    return jaccard_join.one_of_each(docs)
+    """One document of each group of near copies, texts that share 80 % of their runs of five words:
+    the one with the smallest id."""
+    return jaccard_join.one_of_each(docs, width=5, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from revuelens.llm import (credentials, decontamination, imatch, jaccard_join, mixing, passages, quality, sharding,
                            toxicity, warc)
 from revuelens.llm.components import components
@@ -60,6 +61,13 @@ def test_one_of_each_group_stays(docs):
     assert sorted(row.doc_id if row.doc_id is not None else -1 for row in kept.collect()) == [-1, 0, 3, 4, 5, 7, 8, 9]
 
 
+def test_pipeline_drops_longer_copies(spark):
+    base = _words(1000, 21)
+    rows = [(1, base), (2, f"{base} {_words(200, 22)}"), (3, _words(300, 23))]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {row.doc_id for row in kept.collect()} == {1, 3}
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 100), (None, 3), (7, 99)], "a long, b long")
     assert {tuple(row) for row in components(edges).collect()} == {(i, 0) for i in [*range(41), 99]}
