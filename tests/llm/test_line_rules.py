@@ -60,7 +60,7 @@ def test_text_counts_match_plain_loops():
 
 def test_report_rejects_short_repeating_and_depleted_texts(spark, tmp_path):
     rng = random.Random(3)
-    varied = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(20)]
+    varied = [" ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(60)) for _ in range(20)]
     notice = " ".join(f"n{'o' * i}" for i in range(70))
     texts = [*varied, "too short", "again and " * 60, None, *[f"{notice}\n{text}"[:len(notice) + 200] for text in varied]]
     docs = spark.createDataFrame([(i, text, "host") for i, text in enumerate(texts)], "doc_id long, text string, source string")
