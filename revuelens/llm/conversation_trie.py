@@ -26,7 +26,7 @@ from revuelens.operators.ordering import running_totals
 KEY, PARENT = ["depth", "hash_a", "hash_b"], ["parent_depth", "parent_a", "parent_b"]
 #: Conversation ids are put in order in groups of ids that differ only below this number.
 ID_SPAN = 4096
-#: So many children of one node look up their parent under one key.
+#: Nodes look up their parents under keys that at most so many share.
 SIBLINGS = 1000
 
 
@@ -138,16 +138,17 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     # Children of one node may be a large part of all nodes; a sort by ranges parts them, and the
     # row before in descending order is the next sibling.
     below = nodes.where("depth > 0").select(*PARENT, "conv_id", "node", F.lit(1).cast("long").alias("place"))
-    siblings = save(running_totals(below, [*map(F.col, PARENT), F.col("conv_id").desc()], ["place"], group=PARENT, carry=["node"])
-                    .select("node", *PARENT, F.col("prev_node").alias("next_sibling"), F.floor(F.col("place_before") / SIBLINGS).alias("part")),
-                    "trie-siblings")
-    families = below.groupBy(*PARENT).agg(F.min_by("node", "conv_id").alias("first_child"), F.max_by("node", "conv_id").alias("last_child"),
-                                          F.count("*").alias("n_children"))
+    placed = running_totals(below, [*map(F.col, PARENT), F.col("conv_id").desc()], ["place"], carry=["node", *PARENT])
+    related = F.struct(*PARENT) == F.struct(*[f"prev_{name}" for name in PARENT])
+    siblings = save(placed.select("node", "conv_id", *PARENT, F.when(related, F.col("prev_node")).alias("next_sibling"),
+                                  F.floor(F.col("place_before") / SIBLINGS).alias("part")), "trie-siblings")
+    families = siblings.groupBy(*PARENT).agg(
+        F.min_by("node", "conv_id").alias("first_child"), F.max_by("node", "conv_id").alias("last_child"),
+        F.count("*").alias("n_children"), F.sequence(F.min("part"), F.max("part")).alias("parts"))
     own = [F.col(name) == F.col(f"parent_{name.removeprefix('hash_')}") for name in KEY]
     nodes = save(nodes.drop(*PARENT).join(families, own, "left").drop(*PARENT), "trie-families")
 
-    parts = nodes.where("n_children > 0").select(*KEY, F.col("conv_id").alias("parent_conv_id"), F.explode(
-        F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_children") - 1) / SIBLINGS))).alias("of_part"))
+    parts = nodes.select(*KEY, F.col("conv_id").alias("parent_conv_id"), F.explode("parts").alias("of_part"))
     parents = siblings.join(parts, [*own, F.col("part") == F.col("of_part")]).select(F.col("node").alias("child"), "parent_conv_id")
     ends = prefixes.where("ends").select("conv_id", *KEY).unionByName(
         known.where("empty").select("conv_id", *[zero.alias(name) for name in KEY]))
