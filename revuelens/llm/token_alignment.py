@@ -12,12 +12,12 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import cache
 from itertools import accumulate, chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 import tiktoken
@@ -93,81 +93,109 @@ def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray, starts: np.ndarray) -> t
     return a, b
 
 
+@dataclass
+class Block:
+    """Some texts, one behind the other: the ids of their tokens, the end of each text in these, and the places of the
+    tokens that end at common cuts, each for A and B; and how many cuts lie before the end of each text."""
+
+    ids: list[np.ndarray]
+    ends: list[np.ndarray]
+    cuts: tuple[np.ndarray, np.ndarray]
+    n_cuts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str | None], tokenizers: Tokenizers) -> Block:
+        tokens = [tokenizers(text) for text in texts]
+        ids = [np.fromiter(chain.from_iterable(text[side] for text in tokens), np.int64) for side in (0, 1)]
+        ends = [np.array(list(accumulate(len(text[side]) for text in tokens)), np.int64) for side in (0, 1)]
+        offsets = [np.cumsum(size[i]) for size, i in zip((tokenizers.a_size, tokenizers.b_size), ids, strict=True)]
+        # Every text's end is a cut, so each begins a lane of its own.
+        bounds = np.unique(np.append(0, np.append(0, offsets[0])[ends[0]]))
+        starts = np.concatenate([np.arange(low, high, LANE_BYTES) for low, high in zip(bounds, bounds[1:])] or [bounds])
+        cuts = common_cuts(*offsets, starts)
+        return cls(ids, ends, cuts, np.searchsorted(cuts[0], ends[0]))
+
+    def token_lists(self) -> list[pa.Array]:
+        """Per text: ids and numbers of tokens before each cut, of A and of B."""
+        lists = []
+        for ids, ends, cuts in zip(self.ids, self.ends, self.cuts, strict=True):
+            before = np.repeat(np.append(0, ends[:-1]), np.diff(self.n_cuts, prepend=0))
+            lists += [_lists(ids, ends), _lists(cuts + 1 - before, self.n_cuts)]
+        return lists
+
+    def links(self) -> list[pa.Array]:
+        """Per text: the numbers of tokens of A and B and of groups; a hash of all groups, written as
+        ``a1,a2|b1;a3|b2,b3`` (empty for a text without tokens); and the ids linked at each cut."""
+        (a, b), (a_cuts, b_cuts) = self.ids, self.cuts
+        # Before the a of a group stands the b of all earlier ones, before its b also its own a.
+        a_place = np.arange(len(a)) + np.repeat(np.append(0, b_cuts + 1)[:-1], np.diff(a_cuts, prepend=-1))
+        b_place = np.arange(len(b)) + np.repeat(a_cuts + 1, np.diff(b_cuts, prepend=-1))
+        names = np.empty(len(a) + len(b), object)
+        names[a_place], names[b_place] = _names(",")[a], _names(",")[b]
+        names[a_place[a_cuts]], names[b_place[b_cuts]] = _names("|")[a[a_cuts]], _names(";")[b[b_cuts]]
+        hashes, start = [], 0
+        for end in self.ends[0] + self.ends[1]:
+            groups = "".join(names[start:end].tolist())[:-1]
+            hashes.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+            start = end
+        return [*[pa.array(np.diff(ends, prepend=0)) for ends in (*self.ends, self.n_cuts)], pa.array(hashes, pa.string()),
+                _lists(a[a_cuts], self.n_cuts), _lists(b[b_cuts], self.n_cuts)]
+
+
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values, pa.int32()))
 
 
-def _align_block(tokens: list[tuple[list[int], list[int]]], tokenizers: Tokenizers) -> list[pa.ListArray]:
-    """Token ids of some texts and, for each common cut, how many tokens of the text lie before it."""
-    ids = [np.fromiter(chain.from_iterable(text[side] for text in tokens), np.int64) for side in (0, 1)]
-    upto = [np.array(list(accumulate(len(text[side]) for text in tokens)), np.int64) for side in (0, 1)]
-    ends = [np.cumsum(size[i]) for size, i in zip((tokenizers.a_size, tokenizers.b_size), ids, strict=True)]
-    # The texts lie one behind the other, and every text's end is a cut.
-    bounds = np.unique(np.append(0, np.append(0, ends[0])[upto[0]]))
-    starts = np.concatenate([np.arange(low, high, LANE_BYTES) for low, high in zip(bounds, bounds[1:])] or [bounds])
-    cuts = common_cuts(*ends, starts)
-    result = []
-    for side in (0, 1):
-        n_cuts = np.searchsorted(cuts[side], upto[side])
-        before = np.repeat(np.append(0, upto[side][:-1]), np.diff(n_cuts, prepend=0))
-        result += [_lists(ids[side], upto[side]), _lists(cuts[side] + 1 - before, n_cuts)]
-    return result
-
+@cache
+def _names(separator: str) -> np.ndarray:
+    """Every possible id as text, with a separator behind it."""
+    return np.array([f"{i}{separator}" for i in range(MAX_IDS)], object)
 
-def align(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, the token ids ``a_ids`` and ``b_ids`` of its text, and ``a_cuts`` and
-    ``b_cuts``: for each common cut in order, the number of tokens before it.
 
-    ``ranks_file`` holds the byte-level vocabulary A as ranks, ``model_file`` the piece model B; both are
-    read here and sent to the tasks. Null and empty texts, and those that B does not keep byte for byte,
-    have four empty lists. Rows with one id, or none, are aligned each for itself.
-    """
+def _in_blocks(docs: DataFrame, ranks_file: str, model_file: str, result: Callable[[Block], list[pa.Array]], schema: str) -> DataFrame:
     files = []
     for path in (ranks_file, model_file):
         with open(path, "rb") as file:
             files.append(file.read())
     shared = docs.sparkSession.sparkContext.broadcast(files)
+    names = ["doc_id", *(column.split()[0] for column in schema.split(", "))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = Tokenizers(*shared.value)
         for batch in batches:
-            tokens, size, start = [], 0, 0
+            texts, size, start = [], 0, 0
             for place, text in enumerate(batch["text"]):
-                text = text.as_py()
-                tokens.append(tokenizers(text))
-                size += len(text or "")
+                texts.append(text.as_py())
+                size += len(texts[-1] or "")
                 if size >= BLOCK_BYTES or place == batch.num_rows - 1:
-                    yield pa.RecordBatch.from_arrays([batch["doc_id"][start:place + 1], *_align_block(tokens, tokenizers)],
-                                                     ["doc_id", "a_ids", "a_cuts", "b_ids", "b_cuts"])
-                    tokens, size, start = [], 0, place + 1
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["doc_id"][start:place + 1], *result(Block.of(texts, tokenizers))], names)
+                    texts, size, start = [], 0, place + 1
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, a_ids array<int>, a_cuts array<int>, b_ids array<int>, b_cuts array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {schema}")
 
 
-@cache
-def _names(separator: str) -> np.ndarray:
-    """Every possible id as text, with a separator behind it."""
-    return np.array([f"{i}{separator}" for i in range(MAX_IDS)], object)
+def align(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, the token ids ``a_ids`` and ``b_ids`` of its text, and ``a_cuts`` and
+    ``b_cuts``: for each common cut in order, the number of tokens before it.
+
+    ``ranks_file`` holds the byte-level vocabulary A as ranks, ``model_file`` the piece model B; both are
+    read here and sent to the tasks. Null and empty texts, and those that B does not keep byte for byte,
+    have four empty lists. Rows with one id, or none, are aligned each for itself.
+    """
+    return _in_blocks(docs, ranks_file, model_file, Block.token_lists,
+                      "a_ids array<int>, a_cuts array<int>, b_ids array<int>, b_cuts array<int>")
 
 
-def groups_and_links(a_ids: pd.Series, a_cuts: pd.Series, b_ids: pd.Series, b_cuts: pd.Series) -> pd.DataFrame:
-    """A hash of all groups, written as ``a1,a2|b1;a3|b2,b3``, and the ids linked at each cut.
+def link(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
+    """Per row of ``docs``, aligned as by ``align``: ``doc_id``, the numbers ``n_a``, ``n_b`` and ``n_groups``, a hash of the
+    groups, and the ids of the tokens that end at each cut, ``a_links`` and ``b_links``."""
+    return _in_blocks(docs, ranks_file, model_file, Block.links, "n_a long, n_b long, n_groups long, groups_sha256 string, "
+                      "a_links array<int>, b_links array<int>")
 
-    The hash of a text without tokens is empty.
-    """
-    rows = []
-    for a, a_cut, b, b_cut in zip(a_ids, a_cuts, b_ids, b_cuts, strict=True):
-        # Before the a of a group stands the b of all earlier ones, before its b also its own a.
-        a_place = np.arange(len(a)) + np.repeat(np.append(0, b_cut)[:-1], np.diff(a_cut, prepend=0))
-        b_place = np.arange(len(b)) + np.repeat(a_cut, np.diff(b_cut, prepend=0))
-        names = np.empty(len(a) + len(b), object)
-        names[a_place], names[b_place] = _names(",")[a], _names(",")[b]
-        names[a_place[a_cut - 1]], names[b_place[b_cut - 1]] = _names("|")[a[a_cut - 1]], _names(";")[b[b_cut - 1]]
-        groups = "".join(names.tolist())[:-1]
-        rows.append((hashlib.sha256(groups.encode()).hexdigest() if groups else "", a[a_cut - 1], b[b_cut - 1]))
-    return pd.DataFrame(rows, columns=["groups_sha256", "a_links", "b_links"])
+
+def _pairs(linked: DataFrame, *columns: str) -> DataFrame:
+    return linked.select(*columns, F.inline(F.arrays_zip(F.col("a_links").alias("a"), F.col("b_links").alias("b"))))
 
 
 def link_counts(linked: DataFrame) -> DataFrame:
@@ -178,41 +206,24 @@ def link_counts(linked: DataFrame) -> DataFrame:
     no more endings than bytes, so there are at most as many pairs as both vocabularies have bytes
     (about half a million), however large the corpus.
     """
-    pairs = linked.select(F.inline(F.arrays_zip(F.col("a_links").alias("a"), F.col("b_links").alias("b")))).groupBy("a", "b").agg(
-        F.count("*").alias("n"))
-    pairs = save(pairs, "token-pairs")
+    pairs = save(_pairs(linked).groupBy("a", "b").agg(F.count("*").alias("n")), "token-pairs")
     highest = pairs.groupBy(F.col("b").alias("of")).agg(F.max("n").alias("most"))
     return pairs.join(highest, F.col("b") == F.col("of")).select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
 def with_link_strength(linked: DataFrame) -> DataFrame:
     """Add to each row ``n_best``, its links that are the most frequent ones of their b, and ``count_sum``,
-    the sum of all its links' counts."""
-    pairs = link_counts(linked).toPandas()  # bounded by the vocabularies, see link_counts
-    keys = pairs["a"].to_numpy(np.int64) << 32 | pairs["b"].to_numpy(np.int64)
-    order = np.argsort(keys)
-    table = linked.sparkSession.sparkContext.broadcast(
-        (keys[order], pairs["n"].to_numpy(np.int64)[order], pairs["best"].to_numpy(np.int64)[order]))
-
-    @F.pandas_udf("n_best long, count_sum long")
-    def strength(a_links: pd.Series, b_links: pd.Series) -> pd.DataFrame:
-        keys, counts, best = table.value
-        ends = np.cumsum(a_links.map(len).to_numpy(np.int64))
-        a, b = (np.concatenate([np.empty(0, np.int64), *links]).astype(np.int64) for links in (a_links, b_links))
-        places = np.searchsorted(keys, a << 32 | b)
-        sums = [np.diff(np.append(0, np.cumsum(values[places]))[ends], prepend=0) for values in (best, counts)]
-        return pd.DataFrame({"n_best": sums[0], "count_sum": sums[1]})
-
-    return linked.withColumn("strength", strength("a_links", "b_links")).select("*", "strength.*").drop("strength")
+    the sum of all its links' counts. ``row`` must tell the rows apart."""
+    counts = F.broadcast(link_counts(linked))  # bounded by the vocabularies, see there
+    sums = _pairs(linked, F.col("row").alias("of")).join(counts, ["a", "b"]).groupBy("of").agg(
+        F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))
+    return linked.join(sums, F.col("row") == F.col("of"), "left").drop("of").fillna(0, ["n_best", "count_sum"])
 
 
 def alignment_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of each document in two vocabularies match, and how typical their links are."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    aligned = align(read_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
-    summary = F.pandas_udf(groups_and_links, "groups_sha256 string, a_links array<int>, b_links array<int>")
-    aligned = aligned.select("doc_id", *[F.size(ids).cast("long").alias(name) for name, ids in (
-        ("n_a", "a_ids"), ("n_b", "b_ids"), ("n_groups", "a_cuts"))], summary("a_ids", "a_cuts", "b_ids", "b_cuts").alias("of"))
-    linked = save(aligned.select("doc_id", "n_a", "n_b", "n_groups", "of.*"), "token-links")
+    linked = link(read_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
+    linked = save(linked.withColumn("row", F.monotonically_increasing_id()), "token-links")
     return with_link_strength(linked).select(
         "doc_id", "n_a", "n_b", "n_groups", F.size("a_links").cast("long").alias("n_links"), "n_best", "count_sum", "groups_sha256")

@@ -1,5 +1,6 @@
 """Token alignment against merging the byte offsets of each text by hand. All texts are made up for the tests."""
 
+import hashlib
 import os
 import re
 from collections import Counter
@@ -14,7 +15,7 @@ from revuelens.llm import token_alignment
 FOLDER = os.environ["TOKENIZER_DIR"]
 FILES = f"{FOLDER}/byte_bpe_50k.tiktoken", f"{FOLDER}/piece_bpe_32k.model"
 TEXTS = ["Plain words, twice: plain words.", "Größe  naïve\n\n\ttabs   and 😀 signs", "", None, " ", "a", "<|endoftext|> <s> </s>",
-         "lost ▁ sign", "x" * 9000 + " y" * 6000, " " * 60_000 + "end", "don't 12345 !!", "Plain words, twice: plain words."]
+         "lost ▁ sign", "x" * 3000 + " y" * 2000, " " * 60_000 + "end", "don't 12345 !!", "Plain words, twice: plain words."]
 
 
 def _byte_names():
@@ -44,6 +45,13 @@ def _by_hand(text, first, second):
     return ends
 
 
+def _hash(a, b):
+    common, groups = sorted({end for end, _ in a} & {end for end, _ in b}), []
+    for start, end in zip([0, *common], common, strict=False):
+        groups.append("|".join(",".join(str(i) for at, i in tokens if start < at <= end) for tokens in (a, b)))
+    return hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
+
+
 @pytest.fixture(scope="module")
 def expected():
     first = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
@@ -67,19 +75,18 @@ def test_ids_and_cuts_match_offsets_merged_by_hand(aligned, expected):
         assert row.b_cuts == [k + 1 for k, (end, _) in enumerate(b) if end in common]
 
 
-def test_links_are_counted_over_all_texts(aligned, expected):
+def test_links_are_counted_over_all_texts(spark, expected):
     links = [[(i, dict(b)[end]) for end, i in a if end in dict(b)] for a, b in expected]
     counts = Counter(link for text in links for link in text)
     most = {b: max(n for (_, other), n in counts.items() if other == b) for _, b in counts}
-    columns = F.pandas_udf(token_alignment.groups_and_links, "groups_sha256 string, a_links array<int>, b_links array<int>")
-    linked = aligned.select("doc_id", columns("a_ids", "a_cuts", "b_ids", "b_cuts").alias("of")).select("doc_id", "of.*")
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").coalesce(1)
+    linked = token_alignment.link(docs, *FILES).withColumn("row", F.monotonically_increasing_id()).cache()
     found = {row.doc_id: row for row in token_alignment.with_link_strength(linked).collect()}
     for i, text in enumerate(links):
         assert list(zip(found[i].a_links, found[i].b_links, strict=True)) == text
         assert found[i].count_sum == sum(counts[link] for link in text)
         assert found[i].n_best == sum(counts[link] == most[link[1]] for link in text)
-        assert (found[i].groups_sha256 == "") == (not text)
-    assert found[0].groups_sha256 == found[11].groups_sha256 != found[1].groups_sha256
+        assert found[i].groups_sha256 == _hash(*expected[i])
 
 
 def test_an_empty_table_has_no_rows(spark):
