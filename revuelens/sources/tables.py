@@ -9,6 +9,7 @@ that cannot be cast safely.
 from __future__ import annotations
 
 import os
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,23 +99,38 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     return conform(spark.read.parquet(table_path(tables_dir, name)), name, columns)
 
 
-def read_json_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read raw JSON entity files (one object per line) of table ``name`` with its declared schema.
+class LineCounts(NamedTuple):
+    good: int
+    bad: int
 
-    Nested values such as business attributes stay raw strings here; typed columns come from
-    :func:`revuelens.operators.dimensions.business_attributes`.
+
+def parse_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Each line of raw JSON files with ``line``, its text, ``record``, the row of table ``name`` in it, and ``good``.
+
+    A line is good if it is a whole JSON object in which every field of the table occurs, null or
+    with a value of its type. Spark alone would read a broken line, and a missing field, as nulls.
     """
-    schema = SCHEMAS[name]
-    raw = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
-    return conform(raw, name)
+    schema, broken = SCHEMAS[name], "_broken"
+    record = F.from_json("value", T.StructType([*schema, T.StructField(broken, S)]),
+                         {"columnNameOfCorruptRecord": broken, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"})
+    fields = F.array(*[F.lit(field) for field in schema.fieldNames()])
+    complete = F.size(F.array_except(fields, F.json_object_keys("value"))) == 0
+    lines = spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"), record.alias("record"), complete.alias("complete"))
+    return lines.select("line", "record", F.coalesce(F.col("complete") & F.col(f"record.{broken}").isNull(), F.lit(False)).alias("good"))
 
 
-def ingest_json(spark: SparkSession, json_dir: str, out_dir: str, names: list[str] | None = None) -> dict[str, int]:
-    """Convert raw JSON entity files (``<json_dir>/<name>.json``) into typed Parquet tables under
-    ``out_dir``; returns the row count written per table."""
+def ingest_json(spark: SparkSession, json_dir: str, out_dir: str, names: list[str] | None = None) -> dict[str, LineCounts]:
+    """Convert raw JSON files (``<json_dir>/<name>.json``, one object a line) into typed Parquet tables under ``out_dir``.
+
+    Bad lines go to ``<out_dir>/bad_lines/<name>.parquet`` as they are. Returns the number of good and bad
+    lines of each table. Values nested in strings, such as business attributes, stay raw here; typed columns
+    come from :func:`revuelens.operators.dimensions.business_attributes`.
+    """
     counts = {}
     for name in names or ["reviews", "members", "businesses", "checkins"]:
-        df = read_json_table(spark, os.path.join(json_dir, f"{name}.json"), name)
-        df.write.mode("overwrite").parquet(table_path(out_dir, name))
-        counts[name] = spark.read.parquet(table_path(out_dir, name)).count()
+        lines = parse_json_lines(spark, os.path.join(json_dir, f"{name}.json"), name)
+        good, bad = table_path(out_dir, name), table_path(os.path.join(out_dir, "bad_lines"), name)
+        lines.where("good").select(*[F.col(f"record.{field}") for field in SCHEMAS[name].fieldNames()]).write.mode("overwrite").parquet(good)
+        lines.where("not good").select("line").write.mode("overwrite").parquet(bad)
+        counts[name] = LineCounts(*[spark.read.parquet(path).count() for path in (good, bad)])
     return counts
