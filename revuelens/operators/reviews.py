@@ -78,19 +78,20 @@ def apply_refresh(reviews: DataFrame, refresh: DataFrame) -> DataFrame:
     """Upsert the latest crawl of each review into ``reviews`` (one row per review id).
 
     useful and cool take the crawl's values, funny too unless the crawl's is null; the crawl
-    time becomes ``votes_updated_at``. Crawls of unknown reviews add nothing, and applying the
-    same refresh again leaves the table unchanged.
+    time becomes ``votes_updated_at``. A review that already has a later one keeps its votes. Crawls of unknown
+    reviews add nothing, and applying the same refresh again leaves the table unchanged.
     """
-    crawl = latest_refresh(refresh)
-    merged = reviews.join(crawl, "review_id", "left")
-    hit = F.col("r_crawled_at").isNotNull()
+    if "votes_updated_at" not in reviews.columns:
+        reviews = reviews.withColumn("votes_updated_at", F.lit(None).cast("timestamp_ntz"))
+    merged = reviews.join(latest_refresh(refresh), "review_id", "left")
+    hit = F.col("r_crawled_at").isNotNull() & F.coalesce(F.col("r_crawled_at") >= F.col("votes_updated_at"), F.lit(True))
     return merged.select(
         "review_id", "user_id", "business_id", "stars",
         F.when(hit, F.col("r_useful")).otherwise(F.col("useful")).alias("useful"),
         F.when(hit, F.coalesce("r_funny", "funny")).otherwise(F.col("funny")).alias("funny"),
         F.when(hit, F.col("r_cool")).otherwise(F.col("cool")).alias("cool"),
         "text", "date",
-        F.col("r_crawled_at").alias("votes_updated_at"),
+        F.when(hit, F.col("r_crawled_at")).otherwise(F.col("votes_updated_at")).alias("votes_updated_at"),
     )
 
 

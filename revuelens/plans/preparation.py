@@ -6,6 +6,8 @@ returns a DataFrame; ``tables_dir`` holds ``reviews.parquet``, ``members.parquet
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from revuelens.operators import dimensions as dims
 from revuelens.operators import enrich
 from revuelens.operators.reviews import kept_reviews
 from revuelens.operators.splits import temporal_split
-from revuelens.sources import sinks
-from revuelens.sources.tables import read_table
+from revuelens.sources.tables import conform, read_table, table_path
+from revuelens.sources.versions import digest, files_digest, stage
 
 
 def load_kept_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,26 +62,46 @@ def metadata_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.metadata_view(temporal_split(enrich.discount_joined(joined)))
 
 
-def run_preparation(spark: SparkSession, tables_dir: str, out_dir: str,
-                    snapshot=SNAPSHOT, origin=ORIGIN) -> DataFrame:
-    """Run the whole preparation job, writing under ``out_dir``, and return the per-split summary.
+class Preparation(NamedTuple):
+    """The prepared reviews, and for each stage whether it was built in this run."""
+
+    reviews: DataFrame
+    rebuilt: dict[str, bool]
+
 
-    Stages: the joined table and the discounted table are materialised under
-    ``out_dir/_stages``; a restart reads any stage already complete instead of recomputing it.
-    The text view and the 40-column metadata view are written as Parquet partitioned by split.
+def prepare(spark: SparkSession, tables_dir: str, out_dir: str, snapshot=SNAPSHOT, origin=ORIGIN,
+            reviews_path: str | None = None) -> Preparation:
+    """Run the whole preparation job, writing under ``out_dir``.
+
+    The joined table, the discounted one and the one with splits are stages. Each remembers the files
+    and parameters it was made from: a restart or a second run takes those that still hold and builds
+    the others. The text view and the 40-column metadata view, parted by split, are stored
+    tables too; read them with :func:`revuelens.sources.versions.read_current`. ``reviews_path`` names a
+    review table to use in place of that in ``tables_dir``.
     """
-    members, profiles, businesses, checkins = _dimensions(spark, tables_dir)
-    reviews = load_kept_reviews(spark, tables_dir)
-    stages = f"{out_dir.rstrip('/')}/_stages"
-    joined = sinks.materialize(enrich.enrich_reviews(reviews, members, profiles, businesses, checkins),
-                               f"{stages}/joined")
-    discounted = sinks.materialize(enrich.discount_joined(joined, origin, snapshot), f"{stages}/discounted")
-    split = sinks.materialize(temporal_split(discounted), f"{stages}/split")
-    for name, view in (("text", enrich.text_view(split)), ("metadata", enrich.metadata_view(split))):
-        path = f"{out_dir.rstrip('/')}/{name}"
-        if not sinks.is_complete(spark, path):
-            sinks.write_parquet(view, path, ["split"])
-    return split_summary(split)
+    reviews_path = reviews_path or table_path(tables_dir, "reviews")
+    inputs = [files_digest(spark, path) for path in (
+        reviews_path, *[table_path(tables_dir, name) for name in ("members", "businesses", "checkins")])]
+
+    def join_dimensions() -> DataFrame:
+        reviews = kept_reviews(conform(spark.read.parquet(reviews_path), "reviews"))
+        return enrich.enrich_reviews(reviews, *_dimensions(spark, tables_dir))
+
+    stages, joined_from = f"{out_dir.rstrip('/')}/_stages", digest(*inputs)
+    joined, new_joined = stage(spark, f"{stages}/joined", joined_from, join_dimensions)
+    made_from = digest(joined_from, snapshot, origin)
+    discounted, new_discounted = stage(spark, f"{stages}/discounted", made_from,
+                                       lambda: enrich.discount_joined(joined, origin, snapshot))
+    split, new_split = stage(spark, f"{stages}/split", made_from, lambda: temporal_split(discounted))
+    rebuilt = {"joined": new_joined, "discounted": new_discounted, "split": new_split}
+    for name, view in (("text", enrich.text_view), ("metadata", enrich.metadata_view)):
+        _, rebuilt[name] = stage(spark, f"{out_dir.rstrip('/')}/{name}", made_from, lambda view=view: view(split), ["split"])
+    return Preparation(split, rebuilt)
+
+
+def run_preparation(spark: SparkSession, tables_dir: str, out_dir: str, snapshot=SNAPSHOT, origin=ORIGIN) -> DataFrame:
+    """Run the whole preparation job (see :func:`prepare`) and return rows and dates of each split."""
+    return split_summary(prepare(spark, tables_dir, out_dir, snapshot, origin).reviews)
 
 
 def split_summary(df: DataFrame, time: str = "date") -> DataFrame:

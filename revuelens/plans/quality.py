@@ -22,6 +22,7 @@ from revuelens.plans.modelling import model_table
 from revuelens.plans.preparation import labelled_reviews, load_kept_reviews, run_preparation
 from revuelens.plans.review_reports import business_counters_asof_review
 from revuelens.sources import sinks
+from revuelens.sources.versions import read_current, versions
 from revuelens.sources.tables import read_table
 
 SPLITS = ["train", "test", "holdout"]
@@ -109,13 +110,13 @@ def validate_output(spark: SparkSession, out_dir: str, min_rows: int = 0) -> Dat
     """Validate a written preparation output: datasets exist, split sizes, order, data rules."""
     rows = []
     for name in ("text", "metadata"):
-        rows.append((f"{name}_exists", 1.0 if sinks.is_complete(spark, f"{out_dir}/{name}") else 0.0))
+        rows.append((f"{name}_exists", 1.0 if versions(spark, f"{out_dir}/{name}") else 0.0))
     exist = spark.createDataFrame(rows, "check string, observed double").withColumn(
         "status", F.when(F.col("observed") == 1.0, "pass").otherwise("fail"))
     if any(v == 0.0 for _, v in rows):
         return exist
-    text = spark.read.parquet(f"{out_dir}/text")
-    meta = spark.read.parquet(f"{out_dir}/metadata")
+    text = read_current(spark, f"{out_dir}/text")
+    meta = read_current(spark, f"{out_dir}/metadata")
     dated = text.select("review_id", "split").join(meta.select("review_id", F.col("review_date").alias("date")),
                                                    "review_id")
     quality = data_quality_checks(text, meta).select("check", F.col("observed").cast("double"), "status")
@@ -138,7 +139,7 @@ def etl_review_splits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stages, text and metadata views written per split) and return the written text view."""
     out_dir = sinks.scratch_path(spark, "preparation")
     run_preparation(spark, tables_dir, out_dir)
-    return spark.read.parquet(f"{out_dir}/text").select(
+    return read_current(spark, f"{out_dir}/text").select(
         "review_id", "split", "review_stars", "review_text", "votes", "has_votes", "vote_level", "votes_td",
         "vote_level_td", "votes_tdbd")
 

@@ -20,7 +20,9 @@ from revuelens.operators.lexicon import stop_words
 from revuelens.operators.splits import random_split as hashed_split
 from revuelens.plans.preparation import labelled_reviews, load_kept_reviews
 from revuelens.plans.preparation import split_summary as summarize_splits
+from revuelens.sources import sinks
 from revuelens.sources.tables import read_table
+from revuelens.sources.versions import publish, read_current
 
 # ---------------------------------------------------------------- dimensions
 
@@ -229,9 +231,21 @@ def random_split(spark: SparkSession, tables_dir: str, seed: int = 12345) -> Dat
     return hashed_split(load_kept_reviews(spark, tables_dir).select("review_id"), "review_id", seed)
 
 
+def merge_into_stored(spark: SparkSession, refresh: DataFrame, reviews_table: str, unmatched_table: str) -> DataFrame:
+    """Merge a crawl of vote counts into a stored review table, and store crawls of unknown reviews apart.
+
+    Both tables get a new version; a job that stops halfway leaves the reviews as they were.
+    """
+    stored = read_current(spark, reviews_table)
+    publish(R.unmatched_refresh(stored, refresh), unmatched_table)
+    return publish(R.apply_refresh(stored, refresh), reviews_table)
+
+
 def merge_vote_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept reviews with the latest crawl of vote counts applied."""
-    return R.apply_refresh(load_kept_reviews(spark, tables_dir), read_table(spark, tables_dir, "vote_refresh"))
+    """Store the kept reviews and merge the later crawl of vote counts into them."""
+    folder = sinks.scratch_path(spark, "stored-reviews")
+    publish(load_kept_reviews(spark, tables_dir), f"{folder}/reviews")
+    return merge_into_stored(spark, read_table(spark, tables_dir, "vote_refresh"), f"{folder}/reviews", f"{folder}/unmatched")
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from revuelens.plans import review_reports as RR
 from revuelens.plans.preparation import run_preparation
 from revuelens.plans.quality import validate_output
 from revuelens.sources.tables import SchemaMismatch, conform, ingest_json
+from revuelens.sources.versions import read_current
 
 
 def test_json_ingest_round_trip(spark, small_dir):
@@ -47,7 +48,7 @@ def test_preparation_job_writes_resumes_and_validates(spark, small_dir):
     first = {r["split"]: r["n_reviews"] for r in run_preparation(spark, small_dir, out).collect()}
     again = {r["split"]: r["n_reviews"] for r in run_preparation(spark, small_dir, out).collect()}
     assert first == again and set(first) == {"train", "test", "holdout"}
-    meta = spark.read.parquet(os.path.join(out, "metadata"))
+    meta = read_current(spark, os.path.join(out, "metadata"))
     assert len(meta.columns) == 41
     checks = {r["check"]: r["status"] for r in validate_output(spark, out).collect()}
     assert checks["text_exists"] == "pass" and checks["metadata_exists"] == "pass" and "overall" in checks

@@ -14,10 +14,9 @@ def test_no_python_evaluation_in_headline_jobs(spark, small_dir):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, query.__name__
 
 
-def test_split_uses_range_partitioning_and_broadcast_offsets(spark, small_dir):
-    plan = preparation.review_splits(spark, small_dir)._jdf.queryExecution().toString()
-    assert "rangepartitioning" in plan.lower() or "RepartitionByExpression" in plan
-    assert "broadcast" in plan.lower()
+def test_split_sorts_no_whole_table_in_one_task(spark, small_dir):
+    plan = _plan(preparation.review_splits(spark, small_dir))
+    assert "rangepartitioning" not in plan.lower() and "broadcast" in plan.lower()
 
 
 def test_top_reviews_limit_rank_before_the_shuffle(spark, small_dir):
