@@ -192,21 +192,17 @@ def base_model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def submodel_scores(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     """The eight text-model scores of every review: naive Bayes, SVM, n-gram classifier, five topics.
 
-    The four models read one labelled review table; it is cached because each model makes
-    several passes over it while fitting.
+    Training reviews have out-of-fold scores, so that what is fitted on them sees the models as they
+    will be on new reviews. The labelled reviews and the scores are written under the checkpoint
+    folder and read back: each fit, and every later one on the joined table, starts from a plain scan.
     """
-    labelled = labelled if labelled is not None else labelled_reviews(spark, tables_dir).cache()
-    # Each model's scores are written under the checkpoint folder and read back, which cuts the
-    # lineage: the joined table, and every fit on it, then plans a scan instead of four models.
     def cut(df: DataFrame, name: str) -> DataFrame:
         return sinks.materialize(df, sinks.scratch_path(spark, name))
 
-    nb = cut(TM.naive_bayes_score(spark, tables_dir, labelled), "nb-scores")
-    svm = cut(TM.svm_calibrated_score(spark, tables_dir, labelled).select("review_id", "svm_prob"), "svm-scores")
-    ft = cut(TM.ngram_classifier_score(spark, tables_dir, labelled=labelled).select("review_id", "ft_prob"),
-             "ngram-scores")
-    lda = cut(TM.lda_topic_features(spark, tables_dir, labelled=labelled), "topic-scores")
-    return nb.join(svm, "review_id", "left").join(ft, "review_id", "left").join(lda, "review_id", "left")
+    labelled = cut(labelled if labelled is not None else labelled_reviews(spark, tables_dir), "labelled-reviews")
+    scores = cut(TM.out_of_fold_scores(spark, tables_dir, labelled).drop("split", "fold"), "text-scores")
+    topics = cut(TM.lda_topic_features(spark, tables_dir, labelled=labelled), "topic-scores")
+    return scores.join(topics, "review_id", "left")
 
 
 def model_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,11 @@ split and then score every kept review, so no statistic of test or holdout revie
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, NGram, Normalizer, VectorAssembler
@@ -19,7 +23,7 @@ from revuelens.functions.text import letter_tokens, normalized_tokens
 from revuelens.operators import textfeatures as TF
 from revuelens.operators import vectorize as V
 from revuelens.plans.preparation import labelled_reviews
-from revuelens.sources.sinks import sink_text
+from revuelens.sources.sinks import materialize, scratch_path, sink_text
 from revuelens.sources.tables import read_table
 
 
@@ -174,6 +178,7 @@ def calibrated_svm_scores(featurized: DataFrame, label: str = "label", folds: in
             f"_p{k}", 1 / (1 + F.exp(-(F.lit(a) * vector_to_array(f"_raw{k}")[1] + F.lit(b))))) \
             .drop(f"_raw{k}", f"_pred{k}")
         prob_cols.append(F.col(f"_p{k}"))
+    train.unpersist()
     mean = sum(prob_cols[1:], prob_cols[0]) / float(folds)
     return scored.withColumn("svm_prob", F.round(mean, 4)).drop(*[f"_p{k}" for k in range(folds)])
 
@@ -186,22 +191,95 @@ def svm_calibrated_score(spark: SparkSession, tables_dir: str, labelled: DataFra
     return calibrated_svm_scores(feats).select("review_id", "split", "svm_prob")
 
 
-def ngram_classifier_score(spark: SparkSession, tables_dir: str, features: int = 1 << 18,
-                           labelled: DataFrame | None = None) -> DataFrame:
-    """Linear classifier on hashed word unigrams and bigrams (length-scaled, in the spirit of a
-    bag-of-n-grams text classifier), fitted on the training reviews whose votes are known;
-    positive-class probability of every kept review."""
-    labelled = labelled if labelled is not None else labelled_reviews(spark, tables_dir)
+def ngram_features(labelled: DataFrame, features: int = 1 << 18) -> DataFrame:
+    """Unit-length counts of hashed word unigrams and bigrams, with each review's split and label."""
     toks = labelled.select("review_id", "split", F.col("has_votes").cast("double").alias("label"),
                            F.coalesce(normalized_tokens("text"), F.array().cast("array<string>")).alias("_tok"))
     pairs = NGram(n=2, inputCol="_tok", outputCol="_pairs").transform(toks)
     data = pairs.withColumn("_grams", F.concat("_tok", "_pairs"))
-    tf = HashingTF(inputCol="_grams", outputCol="_tf", numFeatures=features)
-    norm = Normalizer(p=2.0, inputCol="_tf", outputCol="features")
+    counts = HashingTF(inputCol="_grams", outputCol="_tf", numFeatures=features).transform(data)
+    return Normalizer(p=2.0, inputCol="_tf", outputCol="features").transform(counts).drop("_tok", "_pairs", "_grams", "_tf")
+
+
+def ngram_scores(featurized: DataFrame) -> DataFrame:
+    """Add ``ft_prob`` of a linear classifier fitted on the train rows with a label."""
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-4, maxIter=25)
-    model = Pipeline(stages=[tf, norm, lr]).fit(data.where("split = 'train' and label is not null"))
-    out = model.transform(data)
-    return out.select("review_id", "split", F.round(vector_to_array("probability")[1], 4).alias("ft_prob"))
+    model = lr.fit(featurized.where("split = 'train' and label is not null"))
+    return model.transform(featurized).withColumn("ft_prob", F.round(vector_to_array("probability")[1], 4))
+
+
+def ngram_classifier_score(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Linear classifier on hashed word unigrams and bigrams (length-scaled, in the spirit of a
+    bag-of-n-grams text classifier), fitted on the training reviews whose votes are known;
+    positive-class probability of every kept review."""
+    labelled = labelled if labelled is not None else labelled_reviews(spark, tables_dir)
+    return ngram_scores(ngram_features(labelled)).select("review_id", "split", "ft_prob")
+
+
+#: Training reviews are dealt into so many folds; each is scored by models fitted on the others.
+FOLDS = 5
+
+
+def cross_fitted(data: DataFrame, label: str, score: Callable[[DataFrame], DataFrame], column: str) -> DataFrame:
+    """``review_id`` and ``column``, the scores of models that have not seen the review's own label.
+
+    ``data`` has ``fold``, null for reviews that take no part in training, and is best a written table, as
+    every fit reads it. ``score`` fits a model on the train rows with a label and adds its scores to all
+    rows. For each fold it gets the data without that fold's labels; reviews without a fold are scored by
+    a model fitted on all labels. Where the labels left for a fit lack a class, scores are null.
+    """
+    counts = {row.fold: (row.yes, row.no) for row in data.where("fold is not null").groupBy("fold").agg(
+        F.sum(F.col(label).cast("int")).alias("yes"), F.sum(1 - F.col(label).cast("int")).alias("no")).collect()}
+
+    def scores(fold: int | None) -> DataFrame:
+        left = [counts[other] for other in counts if other != fold]
+        wanted = F.col("fold").eqNullSafe(F.lit(fold).cast("int"))
+        if not all(any(number[side] for number in left) for side in (0, 1)):
+            return data.where(wanted).select("review_id", F.lit(None).cast("double").alias(column))
+        unseen = data.withColumn(label, F.when(~wanted, F.col(label))) if fold is not None else data
+        return score(unseen).where(wanted).select("review_id", column)
+
+    # The fits do not depend on one another; small ones would leave most of the cluster idle.
+    with ThreadPoolExecutor(FOLDS + 1) as pool:
+        parts = list(pool.map(inheritable_thread_target(data.sparkSession)(scores), [None, *range(FOLDS)]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def out_of_fold_scores(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """``fold``, ``nb_prob``, ``svm_prob`` and ``ft_prob`` of every kept review, for training further models on them.
+
+    A model knows the labels that it was fitted on, so its scores of those reviews look better than any it
+    will give later. Training reviews therefore get theirs from models fitted on the other folds. The
+    vocabulary and its weights use no labels and are shared.
+    """
+    labelled = labelled if labelled is not None else labelled_reviews(spark, tables_dir)
+    codes = F.aggregate(F.split("review_id", ""), F.lit(0), lambda total, sign: total + F.ascii(sign))
+    fold = F.when((F.col("split") == "train") & F.col("has_votes").isNotNull(), codes % FOLDS).alias("fold")
+
+    def write(table: DataFrame, name: str) -> DataFrame:
+        return materialize(table, scratch_path(spark, name))
+
+    folds = write(labelled.select("review_id", "split", "has_votes", fold), "label-folds")
+    docs, _ = _documents(spark, tables_dir, labelled)
+    docs = write(docs.select("review_id", "split", "has_votes", "terms"), "review-terms")
+    voc = write(V.fit_vocabulary(docs.where(F.col("split") == "train"), "review_id", "terms"), "vocabulary")
+    weights = write(V.tfidf_long(docs, "review_id", "terms", voc), "term-weights")
+    numbered = folds.select("review_id", "fold")
+    tfidf = write(tfidf_features(docs, voc).select("review_id", "split", F.col("has_votes").cast("double").alias("label"), "features")
+                  .join(numbered, "review_id"), "tfidf-vectors")
+    ngrams = write(ngram_features(labelled).join(numbered, "review_id"), "ngram-vectors")
+
+    def naive_bayes(data: DataFrame) -> DataFrame:
+        return naive_bayes_scores(data, weights, voc).join(numbered, "review_id")
+
+    scores = [cross_fitted(folds, "has_votes", naive_bayes, "nb_prob"), cross_fitted(tfidf, "label", calibrated_svm_scores, "svm_prob"),
+              cross_fitted(ngrams, "label", ngram_scores, "ft_prob")]
+    return reduce(lambda table, score: table.join(score, "review_id"), scores, folds.select("review_id", "split", "fold"))
+
+
+def out_of_fold_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text-model scores in which no training review is scored by a model that knows its label."""
+    return out_of_fold_scores(spark, tables_dir).withColumnRenamed("svm_prob", "svm_pred")
 
 
 def lda_model(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 42, max_iter: int = 5,

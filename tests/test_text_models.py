@@ -40,3 +40,26 @@ def test_topic_shares_sum_to_one(spark, small_dir):
     assert df.where(F.abs(total - 1) > 1e-3).count() == 0
     terms = TM.lda_top_terms(spark, small_dir)
     assert terms.groupBy("topic").count().where(F.col("count") > 10).count() == 0
+
+
+def _share_of_votes(data):
+    """A model that gives every review the share of votes among the labels it can see."""
+    return data.withColumn("share", F.lit(data.agg(F.avg(F.col("has_votes").cast("int"))).first()[0]))
+
+
+def test_no_review_is_scored_by_a_model_that_knows_its_label(spark):
+    labels = {i: i % 3 == 0 or i % 5 == 2 for i in range(50)}
+    rows = [(i, i % 5, label) for i, label in labels.items()] + [(100, None, None)]
+    data = spark.createDataFrame(rows, "review_id int, fold int, has_votes boolean")
+    found = {row.review_id: row.share for row in TM.cross_fitted(data, "has_votes", _share_of_votes, "share").collect()}
+    for i in labels:
+        others = [label for k, label in labels.items() if k % 5 != i % 5]
+        assert found[i] == pytest.approx(sum(others) / len(others))
+    assert found[100] == pytest.approx(sum(labels.values()) / len(labels)) and len(found) == len(rows)
+
+
+def test_scores_are_null_where_training_reviews_lack_a_class(spark):
+    rows = [(i, i % 5, i % 5 == 2) for i in range(20)] + [(100, None, None)]
+    data = spark.createDataFrame(rows, "review_id int, fold int, has_votes boolean")
+    found = {row.review_id: row.share for row in TM.cross_fitted(data, "has_votes", _share_of_votes, "share").collect()}
+    assert {i for i, share in found.items() if share is None} == {2, 7, 12, 17}
