@@ -48,16 +48,34 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def unpacked(body: bytes) -> bytes:
+    """What all members of a gzip or deflate body hold together; bytes after the last one are ignored."""
+    parts = []
+    while body:
+        member = zlib.decompressobj(47)
+        try:
+            parts.append(member.decompress(body))
+        except zlib.error:
+            if not parts:
+                raise
+            break
+        body = member.unused_data
+    return b"".join(parts)
+
+
 def _text_of(body: bytes, http: list[tuple[str, str]]) -> str | None:
     """The plain text of an HTTP body; None where it is no text or cannot be unpacked."""
     kind = field(http, "Content-Type").lower()
     if kind and not kind.startswith(("text/", "application/xhtml")):
         return None
-    if field(http, "Content-Encoding").lower() in ("gzip", "deflate"):
+    encoding = field(http, "Content-Encoding").lower()
+    if encoding in ("gzip", "x-gzip", "deflate"):
         try:
-            body = zlib.decompressobj(47).decompress(body)
+            body = unpacked(body)
         except zlib.error:
             return None
+    elif encoding not in ("", "identity"):
+        return None
     charset = re.search(r"charset=[\"']?([\w-]+)", kind)
     try:
         page = body.decode(charset[1] if charset else "utf-8", "replace")
