@@ -79,10 +79,12 @@ def with_shard(hashed: DataFrame, shards: DataFrame) -> DataFrame:
 
 
 def shard(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
-    """``docs`` with ``shard`` and ``shard_bytes``; null texts count as 0 bytes."""
+    """``docs`` with ``shard`` and ``shard_bytes``, in place of columns that already have these names; null
+    texts count as 0 bytes."""
     hashed = with_hash(docs.select("doc_id", "text", F.struct("*").alias("__doc")))
     sizes = save(hashed.select("hash", "n_bytes"), "document-bytes")
-    return with_shard(hashed, directory(sizes, limit)).select("__doc.*", "shard", "shard_bytes")
+    return with_shard(hashed, directory(sizes, limit)).select(
+        *[F.col("__doc")[name].alias(name) for name in docs.columns if name not in ("shard", "shard_bytes")], "shard", "shard_bytes")
 
 
 def shard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
