@@ -5,11 +5,13 @@ set, and two observations keep the work near-linear in groups of near copies:
 
 * Position in the index: sets that share too few of their rarest shingles for what can still
   follow are never compared.
+* Equal lists: shingles that the same sets have count as one list, with their number. Near copies
+  share most of their rare shingles, so few lists are left.
 * Relations between sets: all sets of a long index list are compared with one pivot, the
   smallest. Its answers decide for the others: two sets that are no smaller than the pivot and
   share nothing outside it are at most as similar as the less similar of them is to the pivot. So
   pairs that are not both linked to the pivot need to be looked for only among the shingles
-  outside it, which near copies have few of.
+  outside it, which near copies have few of. Sets that links already connect need no comparison.
 """
 
 from __future__ import annotations
@@ -29,8 +31,6 @@ from revuelens.llm.storage import read_table, save
 #: Index lists with at most so many open pairs for each set are compared pair by pair, others
 #: through a pivot.
 SHORT_LIST = 32
-#: Pivot rounds; what is left in long lists after them is compared pair by pair.
-ROUNDS = 8
 #: How common a shingle is, is counted in so many cells (a power of two); it orders the index
 #: only, so shingles that share a cell cost time, never a result.
 CELLS = 1 << 22
@@ -102,28 +102,31 @@ def _in_order(first: str, second: str) -> Column:
 
 
 def _pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of ids in one list, a first in order, once for each list they share."""
+    """Pairs ``a``, ``b`` of ids in one list, a first in order, once for each list they share, with
+    the number of ``shingles`` that the list stands for."""
     a, b = entries.alias("a"), entries.alias("b")
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & _in_order("a", "b")
                    & (100 * F.col("a.n") >= percent * F.col("b.n")) & (F.col("a.root") != F.col("b.root")))
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.n").alias("a_n"),
-                    F.col("b.n").alias("b_n")))
+                    F.col("b.n").alias("b_n"), "a.shingles"))
 
 
-def _with_pairs(entries: DataFrame, all_apart: bool = False) -> DataFrame:
-    """Entries of lists in which some sets are not known to be connected, with ``short``: whether
-    these make at most SHORT_LIST pairs for each set of the list.
+def _open_lists(entries: DataFrame) -> DataFrame:
+    """The entries (``key``, ``id``, ``n``, ``rarity``, ``root``) of lists in which some sets are not
+    known to be connected, each list of the same sets once.
 
-    Sets with one ``root`` are known to be connected; with ``all_apart`` each set has its own.
+    Sets with one ``root`` are known to be connected. ``shingles`` is the number of equal lists, and
+    ``short`` tells whether a list has at most SHORT_LIST open pairs for each of its sets.
     """
-    if all_apart:
-        groups = entries.select("key", F.lit(1.0).alias("size"))
-    else:
-        groups = entries.groupBy("key", "root").agg(F.count("*").cast("double").alias("size"))
-    lists = groups.groupBy(F.col("key").alias("of")).agg(
-        F.sum("size").alias("length"), F.sum(F.col("size") * F.col("size")).alias("known"))
+    marks = [F.bit_xor(F.xxhash64(F.lit(salt), "id", "n", "rarity")).alias(f"mark{salt}") for salt in (0, 1)]
+    groups = entries.groupBy("key", "root").agg(F.count("*").cast("double").alias("size"), *marks)
+    lists = groups.groupBy("key").agg(
+        F.sum("size").alias("length"), F.sum(F.col("size") * F.col("size")).alias("known"),
+        F.bit_xor("mark0").alias("mark0"), F.bit_xor("mark1").alias("mark1"))
     pairs = (F.col("length") * F.col("length") - F.col("known")) / 2
-    lists = lists.where(pairs > 0).select("of", (pairs <= SHORT_LIST * F.col("length")).alias("short"))
+    lists = (lists.where(pairs > 0).withColumn("short", pairs <= SHORT_LIST * F.col("length"))
+             .groupBy("length", "mark0", "mark1").agg(F.min(F.struct("key", "short")).alias("one"), F.count("*").alias("shingles"))
+             .select(F.col("one.key").alias("of"), "one.short", "shingles"))
     return entries.join(lists, F.col("key") == F.col("of")).drop("of")
 
 
@@ -168,12 +171,12 @@ def similar_texts(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFra
         F.min("doc_id").alias("id"), F.first(F.struct("n", "rarity", "rare")).alias("s")).select("set_key", "id", "s.*")
     classes = save(classes, "shingle-classes")
 
-    entries = _with_pairs(classes.where("id is not null").select(
-        F.explode("rare").alias("key"), "id", "n", "rarity", F.col("id").alias("root")), all_apart=True)
-    entries = save(entries, "shared-shingles")
-    in_long = entries.where("not short").groupBy(F.col("id").alias("of")).agg(F.count("*").alias("more"))
+    listed = classes.where("id is not null").select(F.explode("rare").alias("key"), "id", "n", "rarity").where("key is not null")
+    # Without this filter on both sides of its join, _open_lists would shuffle the entries twice.
+    entries = save(_open_lists(listed.repartition("key").withColumn("root", F.col("id"))), "shared-shingles")
+    in_long = entries.where("not short").groupBy(F.col("id").alias("of")).agg(F.sum("shingles").alias("more"))
     rest = F.greatest(*[F.ceil(percent * F.col(n) / 100) - 1 for n in ("a_n", "b_n")])
-    close = (_pairs(entries.where("short"), percent).groupBy("a", "b", "a_n", "b_n").count()
+    close = (_pairs(entries.where("short"), percent).groupBy("a", "b", "a_n", "b_n").agg(F.sum("shingles").alias("count"))
              .join(in_long, F.col("a") == F.col("of"), "left")
              .where(F.col("count") + F.coalesce("more", F.lit(0)) + rest
                     >= _least_overlap(F.col("a_n"), F.col("b_n"), percent)).select("a", "b"))
@@ -183,19 +186,21 @@ def similar_texts(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFra
     sets = save(docs.join(used, F.col("doc_id") == F.col("id")).select(
         "id", F.pandas_udf(whole_sets, "array<long>")("text").alias("shingles")), "used-sets")
 
-    links = save(_links(close, sets, percent), "links")
-    for turn in range(ROUNDS):
-        entries = entries.where("not short")
+    connected = components(save(_links(close, sets, percent), "links"))
+    entries = entries.where("not short")
+    while True:
+        entries = save(_open_lists(entries.select("key", "id", "n", "rarity").join(
+            connected, F.col("id") == F.col("node"), "left").select(
+            "key", "id", "n", "rarity", F.coalesce("component", "id").alias("root"))), "open-lists")
         if entries.isEmpty():
             break
-        compared = save(_outside_pivots(entries, sets, percent), "outside-pivots")
-        links = links.unionByName(compared.where("linked").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
-        entries = compared.where("key is not null").select("key", "id", "n", "rarity", "root")
-        entries = save(_with_pairs(entries), "shared-outside")
-        close = _pairs(entries.where("short") if turn < ROUNDS - 1 else entries, percent).select("a", "b").distinct()
-        links = links.unionByName(save(_links(save(close, "close-pairs"), sets, percent), "links"))
-
-    roots = classes.select("set_key", "id").join(components(links), F.col("id") == F.col("node"), "left").select(
+        close = save(_pairs(entries.where("short"), percent).select("a", "b").distinct(), "close-pairs")
+        compared = save(_outside_pivots(entries.where("not short"), sets, percent), "outside-pivots")
+        links = _links(close, sets, percent).union(compared.where("linked").select("pivot", "id").distinct())
+        connected = components(connected.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+        entries = compared.where("key is not null")
+
+    roots = classes.select("set_key", "id").join(connected, F.col("id") == F.col("node"), "left").select(
         F.col("set_key").alias("of"), F.coalesce("component", "id").alias("component"))
     return signed.join(roots, F.col("set_key") == F.col("of"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
@@ -223,12 +228,10 @@ def _outside_pivots(entries: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
     Of these, as many of the most common are left out as the set must at least share outside the
     pivot with any that it is linked to. A set without a shingle outside has one row without key.
-    Sets linked to the pivot take over its root.
     """
-    first = entries.groupBy(F.col("key").alias("of")).agg(F.min(F.struct("n", "rarity", "id", "root")).alias("pivot"))
+    first = entries.groupBy(F.col("key").alias("of")).agg(F.min(F.struct("n", "rarity", "id")).alias("pivot"))
     pairs = (entries.join(first, F.col("key") == F.col("of")).where(F.col("pivot.id") != F.col("id"))
-             .groupBy(F.col("pivot.id").alias("a"), F.col("id").alias("b"), "n", "rarity")
-             .agg(F.min("pivot.root").alias("pivot_root"), F.min("root").alias("root")))
+             .select(F.col("pivot.id").alias("a"), F.col("id").alias("b"), "n", "rarity").distinct())
     a_n, b_n = F.size("a_set"), F.size("b_set")
     partner = F.greatest(a_n, F.ceil(percent * b_n / F.lit(100)))
     needed = F.greatest(_least_overlap(partner, b_n, percent) - F.col("shared"), F.lit(1))
@@ -236,9 +239,7 @@ def _outside_pivots(entries: DataFrame, sets: DataFrame, percent: int) -> DataFr
     kept = F.slice(outside, F.lit(1), F.greatest(b_n - F.col("shared") - needed + 1, F.lit(0)).cast("int"))
     return (_compare(save(pairs, "pivot-pairs"), sets)
             .select(F.col("a").alias("pivot"), F.col("b").alias("id"), "n", "rarity",
-                    _linked(F.col("shared"), a_n, b_n, percent).alias("linked"), "pivot_root", "root", kept.alias("kept"))
-            .select("pivot", "id", "n", "rarity", "linked", F.when(F.col("linked"), F.col("pivot_root")).otherwise(
-                F.col("root")).alias("root"), F.explode_outer("kept").alias("key"))
+                    _linked(F.col("shared"), a_n, b_n, percent).alias("linked"), F.explode_outer(kept).alias("key"))
             .withColumn("key", F.when(F.col("key").isNotNull(), F.xxhash64("pivot", "key"))))
 
 
