@@ -54,16 +54,17 @@ def review_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scaling
 
 
-def fit_scaler(train: DataFrame, cols: list[str], suffix: str = "_z") -> SQLTransformer:
+def fit_scaler(train: DataFrame, cols: list[str], suffix: str = "_z", fill_missing: bool = False) -> SQLTransformer:
     """A fitted scaling stage: ``(x - mean) / sd`` with the train mean and population deviation
-    (a deviation of 0 becomes 1); nulls stay null."""
+    (a deviation of 0 becomes 1). Nulls stay null, or become the mean with ``fill_missing``."""
     stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
                       *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
     parts = []
     for c in cols:
         m = stats[f"m_{c}"] if stats[f"m_{c}"] is not None else 0.0
         s = stats[f"s_{c}"] if stats[f"s_{c}"] not in (None, 0.0) else 1.0
-        parts.append(f"(CAST({c} AS DOUBLE) - ({m!r})) / ({s!r}) AS {c}{suffix}")
+        scaled = f"(CAST({c} AS DOUBLE) - ({m!r})) / ({s!r})"
+        parts.append(f"{f'COALESCE({scaled}, 0)' if fill_missing else scaled} AS {c}{suffix}")
     return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
 
 
@@ -213,16 +214,17 @@ def model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_final_classifier(train: DataFrame, cols: list[str] = SUBMODELS, folds: int = 5, seed: int = 42,
-                         cs: list[float] | None = None) -> PipelineModel:
+                         cs: list[float] | None = None, fill_missing: bool = False) -> PipelineModel:
     """Logistic regression on scaled features, C chosen from ``cs`` (ten values from 1e-4 to 1e4)
-    by ``folds``-fold cross-validated accuracy; the scaler is part of the returned pipeline."""
+    by ``folds``-fold cross-validated accuracy; the scaler is part of the returned pipeline. With
+    ``fill_missing`` a missing value counts as the train mean."""
     cs = cs or [10.0 ** (-4 + 8 * i / 9) for i in range(10)]
     n = max(train.count(), 1)
-    scaler = fit_scaler(train, cols)
+    scaler = fit_scaler(train, cols, fill_missing=fill_missing)
     asm = VectorAssembler(inputCols=[f"{c}_z" for c in cols], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, standardization=False)
     grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n) for c in cs]).build()
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=folds, seed=seed,
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, numFolds=folds, seed=seed, parallelism=4,
                         evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"))
     prepared = Pipeline(stages=[scaler, asm]).fit(train)
     best = cv.fit(prepared.transform(train)).bestModel
