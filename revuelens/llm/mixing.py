@@ -4,7 +4,8 @@ Every source gets words in proportion to its weight. A source that would be repe
 ``max_epochs`` times stops there, and the others share what is left over, again by weight. Whole
 documents are then repeated: each of a source as often as its target allows, and for the rest of
 the target one more time those that come first in a seeded order. The document at which the rest
-ends is repeated in part, so that each source meets its target to a word.
+ends counts in part in the plan, which so meets each target to a word; the mixed documents have it whole
+or not at all, whichever is nearer.
 """
 
 from __future__ import annotations
@@ -116,21 +117,15 @@ def mix(docs: DataFrame, max_epochs: float = MAX_EPOCHS, weights: tuple[int, ...
         seed: int = 17) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with the columns of ``docs``.
 
-    A repetition in part keeps the first words of the text. Texts without words (null or empty)
-    have nothing to take and are left out. Repeated rows share one place in the seeded order.
+    Texts stay whole: the document at which a source's target ends is taken once more if at least half
+    of it belongs to the mix. Texts without words (null or empty) have nothing to take and are left
+    out. Repeated rows share one place in the seeded order.
     """
-    columns = [F.col(f"doc.{name}").alias(name) for name in docs.columns]
     rows = measured(docs.select("doc_id", "source", "text", F.struct("*").alias("doc")), seed)
     plan = mixture_plan(save(rows.select("source", "size", "draw"), "mixture-sizes"), max_epochs, weights)
-    taken = with_taken(rows, plan)
-    whole = F.col("whole") + F.when(F.col("part") == F.col("size"), 1).otherwise(0)
-    copies = F.when(F.col("size") > 0, F.array_repeat(F.lit(None).cast("long"), whole.cast("int")))
-    some = F.when((F.col("part") > 0) & (F.col("part") < F.col("size")), F.array("part"))
-    copied = taken.select("doc", F.explode(F.concat(copies, F.coalesce(some, F.array().cast("array<bigint>")))).alias("words"))
-    first_words = F.array_join(F.slice(F.split("doc.text", r"[\x20\x09-\x0D]+"), 1, F.col("words").cast("int")), " ")
-    text = F.when(F.col("words").isNull(), F.col("doc.text")).otherwise(first_words).alias("text")
-    return copied.select(*[text if name == "text" else column
-                           for name, column in zip(docs.columns, columns, strict=True)])
+    copies = F.col("whole") + F.when(2 * F.col("part") >= F.col("size"), 1).otherwise(0)
+    copied = with_taken(rows, plan).where("size > 0").select("doc", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+    return copied.select(*[F.col("doc")[name].alias(name) for name in docs.columns])
 
 
 def mixture_report(spark: SparkSession, tables_dir: str) -> DataFrame:

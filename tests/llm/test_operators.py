@@ -117,11 +117,14 @@ def test_targets_fill_up_to_their_caps(spark):
     assert targets == pytest.approx({"a": 30.0, "b": 170 * 2 / 3, None: 170 / 3})
 
 
-def test_mix_meets_targets_to_a_word(docs):
+def test_mix_meets_targets_with_whole_texts(docs):
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns
-    taken, size = (sum(len((row.text or "").split()) for row in table.collect()) for table in (mixed, docs))
-    assert abs(taken - size) <= 4
+    got, given = mixed.collect(), docs.collect()
+    assert {(row.doc_id, row.text) for row in got} <= {(row.doc_id, row.text) for row in given}
+    sizes = [len((row.text or "").split()) for row in given]
+    sources = len({row.source for row in given})
+    assert abs(sum(len(row.text.split()) for row in got) - sum(sizes)) <= sources * (max(sizes) / 2 + 1)
     assert mixing.mix(docs.where("false")).count() == 0
 
 
