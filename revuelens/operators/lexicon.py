@@ -8,6 +8,8 @@ map column once. That is only done after checking its size: a lexicon above
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,18 +32,22 @@ def stop_words(word_lexicon: DataFrame) -> DataFrame:
     return word_lexicon.where(F.col("is_stop")).select("word").distinct()
 
 
-def lookup_map(df: DataFrame, key: str, value: str | list[str]) -> Column:
-    """A literal map column from ``key`` to ``value`` (or to a struct of several values)."""
-    values = [value] if isinstance(value, str) else value
-    rows = _collect_bounded(df.select(key, *values))
-    keys = [r[key] for r in rows]
-    if isinstance(value, str):
-        vals = [F.lit(r[value]) for r in rows]
-    else:
-        vals = [F.struct(*[F.lit(r[v]).alias(v) for v in values]) for r in rows]
-    if not keys:
-        return F.create_map()
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*vals))
+def lookup(df: DataFrame, key: str, value: str) -> Callable[[Column], Column]:
+    """A function from a column of words to the ``value`` of each, null for words that ``df`` lacks.
+
+    Spark searches a map from its start. The words are therefore dealt by their hash into many small
+    maps, so that the time of a lookup does not depend on the size of the lexicon.
+    """
+    rows = _collect_bounded(df.select(key, value, F.xxhash64(key).alias("_hash")))
+    buckets: list[list] = [[] for _ in range(len(rows) // 8 + 1)]
+    for row in rows:
+        buckets[row["_hash"] % len(buckets)].append(row)
+
+    def strings(values: list) -> Column:
+        return F.array(*[F.lit(v) for v in values]).cast("array<string>")
+
+    maps = F.array(*[F.map_from_arrays(strings([r[key] for r in rows]), strings([r[value] for r in rows])) for rows in buckets])
+    return lambda word: F.try_element_at(F.get(maps, F.pmod(F.xxhash64(word), F.lit(len(buckets))).cast("int")), word)
 
 
 def word_set(df: DataFrame, column: str) -> Column:
