@@ -63,3 +63,8 @@ def test_scores_are_null_where_training_reviews_lack_a_class(spark):
     data = spark.createDataFrame(rows, "review_id int, fold int, has_votes boolean")
     found = {row.review_id: row.share for row in TM.cross_fitted(data, "has_votes", _share_of_votes, "share").collect()}
     assert {i for i, share in found.items() if share is None} == {2, 7, 12, 17}
+
+
+def test_fits_send_one_gradient_for_each_core_at_most(spark):
+    rows = TM.for_fitting(spark.range(1000).repartition(200))
+    assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism and rows.count() == 1000
