@@ -65,6 +65,15 @@ def test_scores_are_null_where_training_reviews_lack_a_class(spark):
     assert {i for i, share in found.items() if share is None} == {2, 7, 12, 17}
 
 
+def test_naive_bayes_takes_labelled_weights_without_a_join(spark):
+    docs = spark.createDataFrame([("a", "train", True), ("b", "train", False), ("c", "test", None)],
+                                 "review_id string, split string, has_votes boolean")
+    weights = spark.createDataFrame([("a", 1, 0.6), ("a", 2, 0.8), ("b", 2, 1.0), ("c", 1, 1.0)], "review_id string, term int, weight double")
+    known = spark.createDataFrame([(1, 0.6, True), (2, 0.8, True), (2, 1.0, False)], "term int, weight double, has_votes boolean")
+    joined = {tuple(row) for row in TM.naive_bayes_scores(docs, weights, 2).collect()}
+    assert {tuple(row) for row in TM.naive_bayes_scores(docs, weights, 2, known).collect()} == joined and len(joined) == 3
+
+
 def test_fits_send_one_gradient_for_each_core_at_most(spark):
     rows = TM.for_fitting(spark.range(1000).repartition(200))
     assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism and rows.count() == 1000
