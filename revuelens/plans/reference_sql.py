@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) that states what several jobs return, for testing them.
 
 Each ``<name>.sql`` file beside this module is the body of one query; ``@WS@`` and ``@VOWELS@``
-stand for the white-space and accented-vowel classes of :mod:`revuelens.functions.text`. It may use the shared
+stand for the white-space and accented-vowel classes of :mod:`revuelens.functions`. It may use the shared
 views of ``review_base.sql`` (kept reviews, their targets and splits), which are prepended as
 common table expressions; the raw tables are expected as views under their own names.
 """
@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from revuelens.functions.text import ACCENTED_VOWELS, WHITESPACE
+from revuelens.functions.text import WHITESPACE
+from revuelens.functions.text_counts import ACCENTED_VOWELS
 
 _HERE = Path(__file__).parent
 # Character classes shared with the Spark expressions, so both engines tokenise alike.

@@ -37,3 +37,15 @@ def test_time_grows_with_the_text_however_long_its_words(spark):
 @pytest.mark.parametrize("text", ["", None, "..."])
 def test_texts_without_words_have_grade_zero(spark, text):
     assert _counts(spark, [text, "x"])[0].grade_level == 0
+
+
+def test_all_counts_come_from_one_pass_over_the_text(spark):
+    columns = {**T.text_length_columns(), **T.token_class_columns(), **T.readability_columns()}
+    plan = spark.createDataFrame([], "text string").select(*columns.values())._jdf.queryExecution().executedPlan().toString()
+    assert "pythonUDF0" in plan and "pythonUDF1" not in plan and "regexp" not in plan
+
+
+def test_a_dotted_capital_i_ends_a_syllable(spark):
+    # In lower case it is an i with a mark of its own.
+    row, = _counts(spark, ["İi ia Åa"])
+    assert row.syllable_cnt == 4
