@@ -77,3 +77,8 @@ def test_naive_bayes_takes_labelled_weights_without_a_join(spark):
 def test_fits_send_one_gradient_for_each_core_at_most(spark):
     rows = TM.for_fitting(spark.range(1000).repartition(200))
     assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism and rows.count() == 1000
+
+
+def test_naive_bayes_scores_written_vectors(spark, small_dir):
+    plan = TM.naive_bayes_score(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan and "text#" not in plan
